@@ -26,7 +26,9 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], c
                       mode: str = "overwrite") -> DataFrame:
     """Write a partitioned (and optionally clustered) Parquet dataset; return it read back."""
     clustered(df, partition_cols, cluster_by).write.mode(mode).partitionBy(*partition_cols).parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # Read back with the written schema so partition values keep their declared types
+    # instead of types inferred from folder names.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def with_day(df: DataFrame, ts: str, name: str) -> DataFrame:
