@@ -17,7 +17,8 @@ def as_text(c: Column | str, kind: str = "text") -> Column:
     if kind == "time":
         s = F.date_format(c, TIME_FORMAT)
     elif kind == "money":
-        s = F.format_string("%.2f", c)
+        # format_string renders NULL as the text 'null', so NULL is handled first.
+        s = F.when(c.isNotNull(), F.format_string("%.2f", c))
     else:
         s = c.cast("string")
     return F.coalesce(s, F.lit(""))
