@@ -209,3 +209,23 @@ def day_partitioned_trips(spark: SparkSession, root: str) -> DataFrame:
     table = write_partitioned(with_day(staged, "pickup_datetime", "pickup_date"), scratch_dir(spark, "staged_by_day"),
                               ["pickup_date"])
     return rows_per_partition(table, "pickup_date")
+
+
+def replace_column(df: DataFrame, name: str, value) -> DataFrame:
+    """All columns but ``name`` in order, then ``value`` as ``name`` in last position."""
+    return df.select(*[c for c in df.columns if c != name], value.alias(name))
+
+
+def shifted_dropoff_table(spark: SparkSession, root: str, lo: str = "2020-02-01 00:00:00", hi: str = "2020-03-15",
+                          years: int = 2) -> DataFrame:
+    """Yellow trips with dropoff in the closed range [lo, hi], dropoff moved forward by whole
+    calendar years, rewritten partitioned by dropoff day and clustered by vendor."""
+    from tripflow.functions.time import shift_years
+
+    df = _t(spark, root, "yellow_tripdata")
+    t = F.col("tpep_dropoff_datetime")
+    rows = replace_column(df.where((t >= _ts(lo)) & (t <= _ts(hi))), "tpep_dropoff_datetime",
+                          shift_years("tpep_dropoff_datetime", years))
+    table = write_partitioned(rows.withColumn("dropoff_date", F.to_date("tpep_dropoff_datetime")),
+                              scratch_dir(spark, "shifted_dropoffs"), ["dropoff_date"], ["VendorID"])
+    return table.select(*rows.columns)

@@ -112,3 +112,9 @@ DAY_PARTITIONED_TRIPS_SQL = """
 SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, count(*) AS row_count
 FROM yellow_tripdata WHERE VendorID IS NOT NULL GROUP BY 1
 """
+
+SHIFTED_DROPOFF_TABLE_SQL = """
+SELECT * EXCLUDE (tpep_dropoff_datetime), tpep_dropoff_datetime + INTERVAL 2 YEAR AS tpep_dropoff_datetime
+FROM yellow_tripdata
+WHERE tpep_dropoff_datetime >= TIMESTAMP '2020-02-01 00:00:00' AND tpep_dropoff_datetime <= TIMESTAMP '2020-03-15 00:00:00'
+"""
