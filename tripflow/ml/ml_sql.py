@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the deterministic model inputs."""
+"""Expected-result SQL (DuckDB dialect) for the deterministic model inputs."""
 
 TIP_FEATURE_TABLE_SQL = """
 SELECT passenger_count, trip_distance, PULocationID, DOLocationID, CAST(payment_type AS VARCHAR) AS payment_type,

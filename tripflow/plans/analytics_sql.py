@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the analytical reports return."""
+"""Expected-result SQL (DuckDB dialect) stating what the analytical reports return."""
 
 from tripflow.plans.star_sql import MONTHLY_ZONE_REVENUE_SQL
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the API, document, player and interval ELT reports."""
+"""Expected-result SQL (DuckDB dialect) for the API, document, player and interval ELT reports."""
 
 _RECORDS = """
 SELECT p.page_number, r.value AS rec

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the hash-keyed monthly loads."""
+"""Expected-result SQL (DuckDB dialect) for the hash-keyed monthly loads."""
 
 _YELLOW_ID = """md5(concat(coalesce(VendorID, ''),
     coalesce(strftime(tpep_pickup_datetime, '%Y-%m-%d %H:%M:%S'), ''),

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating the tables the maintenance jobs leave behind."""
+"""Expected-result SQL (DuckDB dialect) stating the tables the maintenance jobs leave behind."""
 
 from tripflow.plans.star_sql import STAGED_GREEN_SQL, STAGED_YELLOW_SQL
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the star-schema models return.
+"""Expected-result SQL (DuckDB dialect) stating what the star-schema models return.
 
 Used by the test suite to compare the Spark models with an independent engine over
 the same input tables, registered as views under their table names.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for token features, retrieval and prompts."""
+"""Expected-result SQL (DuckDB dialect) for token features, retrieval and prompts."""
 
 _QTOK = "regexp_extract_all(lower(question), '[\\p{L}\\p{N}]+')"
 

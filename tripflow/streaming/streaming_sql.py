@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the ride-topic reports.
+"""Expected-result SQL (DuckDB dialect) for the ride-topic reports.
 
 Lateness is stated directly: a message is late when its event time is more than five
 seconds behind the largest event time of all earlier valid messages in topic order.
