@@ -117,10 +117,11 @@ def best_overlap(doc: np.ndarray, item: np.ndarray, offset: int) -> tuple[int, i
     """
     start, end = max(0, offset), min(len(doc), offset + len(item))
     same = doc[start:end] == item[start - offset:end - offset]
-    total = np.concatenate([[0.0], np.cumsum(np.where(same, 1.0, -MIN_SAME / (1 - MIN_SAME)))])
-    lowest = np.minimum.accumulate(total)
-    to = int((total - lowest).argmax())
-    since = int(np.flatnonzero(total[:to + 1] == lowest[to])[-1])
+    total = np.concatenate([[0], np.cumsum(np.where(same, 1, -round(MIN_SAME / (1 - MIN_SAME))))])
+    gain = total - np.minimum.accumulate(total)
+    # The longest of equally good stretches.
+    to = int(np.flatnonzero(gain == gain.max())[-1])
+    since = int(total[:to + 1].argmin())
     return to - since, int(same[since:to].sum())
 
 

@@ -6,7 +6,7 @@ spaces between them, so "Apache-2.0" reads ``apache 2 0``.
 """
 
 LICENSES = [
-    ("0bsd", "0bsd", r"zero clause bsd", r"0bsd"),
+    ("0bsd", "clause", r"zero clause bsd", r"0bsd"),
     ("afl", "academic", r"academic free license(?: v(?:ersion)?)?(?: \d \d)?", r"afl \d \d"),
     ("agpl-3.0", "affero", r"(?:gnu )?affero general public license(?: v(?:ersion)? ?3)?", r"agpl v?3(?: 0)?(?: only| or later)?"),
     ("aladdin", "aladdin", r"aladdin free public license", r"aladdin \d"),
@@ -26,16 +26,16 @@ LICENSES = [
     ("busl-1.1", "business", r"business source license(?: 1 1)?", r"busl 1 1"),
     ("bzip2", "bzip2", r"bzip2 (?:and libbzip2 )?license", r"bzip2 1 0 \d"),
     ("cc0-1.0", "cc0", r"cc0 (?:1 0 universal|public domain dedication)", r"cc0 1 0"),
-    ("cc-by-nc-nd", "noncommercial", r"attribution non ?commercial no ?deriv(?:atives|s)(?: \d \d)?", r"cc by nc nd(?: \d \d)?"),
-    ("cc-by-nc-sa", "noncommercial", r"attribution non ?commercial share ?alike(?: \d \d)?", r"cc by nc sa(?: \d \d)?"),
-    ("cc-by-nc", "noncommercial", r"attribution non ?commercial(?: \d \d)?", r"cc by nc(?: \d \d)?"),
+    ("cc-by-nc-nd", "attribution", r"attribution non ?commercial no ?deriv(?:atives|s)(?: \d \d)?", r"cc by nc nd(?: \d \d)?"),
+    ("cc-by-nc-sa", "attribution", r"attribution non ?commercial share ?alike(?: \d \d)?", r"cc by nc sa(?: \d \d)?"),
+    ("cc-by-nc", "attribution", r"attribution non ?commercial(?: \d \d)?", r"cc by nc(?: \d \d)?"),
     ("cc-by-nd", "attribution", r"attribution no ?deriv(?:atives|s)(?: \d \d)?", r"cc by nd(?: \d \d)?"),
     ("cc-by-sa", "attribution", r"attribution share ?alike(?: \d \d)?", r"cc by sa(?: \d \d)?"),
     ("cc-by", "commons", r"creative commons attribution(?: \d \d)?(?: international| unported)?", r"cc by \d \d"),
-    ("cddl", "cddl", r"common development and distribution license(?: 1 \d)?", r"cddl 1 \d"),
+    ("cddl", "distribution", r"common development and distribution license(?: 1 \d)?", r"cddl 1 \d"),
     ("cecill", "cecill", r"cecill (?:free software )?license(?: \w+)?", r"cecill (?:\d \d|b|c)"),
     ("clear-bsd", "clear", r"clear bsd license", r"bsd clear"),
-    ("cpal", "cpal", r"common public attribution license(?: 1 0)?", r"cpal 1 0"),
+    ("cpal", "attribution", r"common public attribution license(?: 1 0)?", r"cpal 1 0"),
     ("cpl-1.0", "common", r"common public license(?: version)?(?: 1 0)?", r"cpl 1 0"),
     ("cua", "cua", r"cua office public license", r"cua opl 1 0"),
     ("d-fsl", "deutsche", r"deutsche freie software lizenz", r"d fsl 1 0"),
@@ -63,8 +63,8 @@ LICENSES = [
     ("json", "json", r"json license", r"software shall be used for good not evil"),
     ("lgpl-2.1", "lesser", r"lesser general public license (?:v(?:ersion)? ?)?2(?: 1)?", r"lgpl v?2(?: 1)?(?: only| or later)?"),
     ("lgpl-3.0", "lesser", r"lesser general public license(?: v(?:ersion)? ?3)?", r"lgpl v?3(?: 0)?(?: only| or later)?"),
-    ("libpng", "libpng", r"(?:png reference library|libpng) license(?: version 2)?", r"libpng 2 0"),
-    ("liliq", "liliq", r"licence libre du qu[^ ]+bec", r"liliq (?:p|r|rplus) 1 1"),
+    ("libpng", "png", r"(?:png reference library|libpng) license(?: version 2)?", r"libpng 2 0"),
+    ("liliq", "libre", r"licence libre du qu[^ ]+bec", r"liliq (?:p|r|rplus) 1 1"),
     ("lppl", "latex", r"latex project public license(?: 1 \d)?", r"lppl 1 \d[ac]?"),
     ("lucent", "lucent", r"lucent public license(?: version)?(?: 1 0\d?)?", r"lpl 1 0\d?"),
     ("miros", "miros", r"miros licence", r"license miros"),
@@ -87,13 +87,13 @@ LICENSES = [
     ("ntp", "ntp", r"ntp license", r"license ntp"),
     ("oclc", "oclc", r"oclc research public license(?: 2 0)?", r"oclc 2 0"),
     ("odbl-1.0", "database", r"open (?:data commons open )?database license(?: v(?:ersion)?)?(?: 1 0)?", r"odbl 1 0"),
-    ("odc-by", "odc", r"open data commons attribution license", r"odc by(?: 1 0)?"),
+    ("odc-by", "commons", r"open data commons attribution license", r"odc by(?: 1 0)?"),
     ("ofl-1.1", "font", r"(?:sil )?open font license(?: version)?(?: 1 1)?", r"ofl 1 1"),
     ("ogl-3.0", "government", r"open government licence(?: v(?:ersion)?)?(?: ?3 0)?", r"ogl uk 3 0"),
     ("openldap", "openldap", r"openldap public license", r"oldap 2 \d"),
     ("openssl", "openssl", r"openssl license", r"license openssl"),
     ("osl-3.0", "open", r"open software license(?: v(?:ersion)?)?(?: ?3 0)?", r"osl \d \d"),
-    ("pddl", "pddl", r"public domain dedication (?:and|&) license", r"pddl 1 0"),
+    ("pddl", "dedication", r"public domain dedication and license", r"pddl 1 0"),
     ("php-3.01", "php", r"php license(?: version)?(?: 3 01?)?", r"php 3 01?"),
     ("postgresql", "postgresql", r"postgresql licen[cs]e", r"license postgresql"),
     ("psf-2.0", "python", r"python software foundation license(?: version)?(?: 2)?", r"psf 2 0"),
@@ -114,7 +114,7 @@ LICENSES = [
     ("vovida", "vovida", r"vovida software license(?: v(?:ersion)?)?(?: ?1 0)?", r"vsl 1 0"),
     ("w3c", "w3c", r"w3c software (?:notice and|and document) license", r"license w3c"),
     ("watcom", "watcom", r"sybase open watcom public license(?: 1 0)?", r"watcom 1 0"),
-    ("wtfpl", "wtfpl", r"do what the f[^ ]+ you want to public license", r"wtfpl"),
+    ("wtfpl", "public", r"do what the f[^ ]+ you want to public license", r"wtfpl"),
     ("x11", "x11", r"x11 license", r"license x11"),
     ("xfree86", "xfree86", r"xfree86 license(?: 1 1)?", r"xfree86 1 1"),
     ("zlib", "zlib", r"zlib (?:libpng )?license", r"license zlib"),
