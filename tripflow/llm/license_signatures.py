@@ -63,7 +63,7 @@ LICENSES = [
     ("json", "json", r"json license", r"software shall be used for good not evil"),
     ("lgpl-2.1", "lesser", r"lesser general public license (?:v(?:ersion)? ?)?2(?: 1)?", r"lgpl v?2(?: 1)?(?: only| or later)?"),
     ("lgpl-3.0", "lesser", r"lesser general public license(?: v(?:ersion)? ?3)?", r"lgpl v?3(?: 0)?(?: only| or later)?"),
-    ("libpng", "png", r"(?:png reference library|libpng) license(?: version 2)?", r"libpng 2 0"),
+    ("libpng", "license", r"(?:png reference library|libpng) license(?: version 2)?", r"libpng 2 0"),
     ("liliq", "libre", r"licence libre du qu[^ ]+bec", r"liliq (?:p|r|rplus) 1 1"),
     ("lppl", "latex", r"latex project public license(?: 1 \d)?", r"lppl 1 \d[ac]?"),
     ("lucent", "lucent", r"lucent public license(?: version)?(?: 1 0\d?)?", r"lpl 1 0\d?"),
