@@ -109,12 +109,16 @@ def fit(texts: list[str], labels: list[str], seed: int = 7) -> LanguageModel:
 
 
 def train(docs: DataFrame, learn_from: Column) -> LanguageModel:
-    """Fit on a window of each of at most ``SAMPLE_ROWS`` labelled documents, chosen by a hash of
-    their text so that reruns agree."""
+    """Fit on a window of each of at most ``SAMPLE_ROWS`` labelled documents, chosen by a hash
+    so that reruns agree."""
     start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - WINDOW_CHARS, F.lit(1))) + 1
     window = F.substr("text", start.cast("int"), F.lit(WINDOW_CHARS))
-    labelled = docs.where(learn_from & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    chosen = labelled.select(window.alias("window"), "lang", F.xxhash64("text", "lang").alias("place"))
+    labelled = docs.where(learn_from & F.col("lang").isNotNull())
+    # A range of hashes that holds the sample and little more, so that no task sends rows in vain.
+    share = min(1.0, 1.5 * SAMPLE_ROWS / max(1, labelled.count()))
+    place = F.xxhash64("doc_id", "lang")
+    near = place <= int(-(2**63) + share * (2**64 - 1025)) if share < 1 else F.lit(True)
+    chosen = labelled.where(near & F.col("text").isNotNull()).select(window.alias("window"), "lang", place.alias("place"))
     rows = chosen.orderBy("place", "lang", "window").limit(SAMPLE_ROWS).collect()
     return fit([r.window for r in rows], [r.lang for r in rows])
 
