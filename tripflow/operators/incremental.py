@@ -9,11 +9,14 @@ Partitions left empty are dropped through the catalog. One writer per table is a
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators.relational import has_at_most, small_side
+from tripflow.operators.layout import clustered
+from tripflow.operators.relational import has_at_most
 from tripflow.operators.tables import append_rows, insert_overwrite
 from tripflow.session import freeze
 
@@ -41,13 +44,24 @@ def _partition_rows(df: DataFrame, cols: Sequence[str]) -> list[dict]:
     return [r.asDict() for r in df.select(*cols).distinct().collect()]
 
 
-def _rewrite(spark: SparkSession, table: str, target: DataFrame, touched: DataFrame, new_content: DataFrame,
-             partition_cols: Sequence[str]) -> None:
+def _in_partitions(partitions: Sequence[dict]) -> Column:
+    """Rows of the listed partitions, NULL included; literals, so that the scan skips all others."""
+    if not partitions:
+        return F.lit(False)
+    columns = list(partitions[0])
+    if len(columns) == 1:
+        values = [p[columns[0]] for p in partitions]
+        listed = F.col(columns[0]).isin([v for v in values if v is not None])
+        return listed | F.col(columns[0]).isNull() if None in values else listed
+    each = [reduce(and_, [F.col(c).isNull() if p[c] is None else F.col(c) == F.lit(p[c]) for c in columns]) for p in partitions]
+    return reduce(or_, each)
+
+
+def _rewrite(spark: SparkSession, table: str, touched: Sequence[dict], new_content: DataFrame, partition_cols: Sequence[str]) -> None:
     """Overwrite the touched partitions with ``new_content`` and drop those left empty."""
     frozen = freeze(new_content)
-    touched_rows = _partition_rows(touched, partition_cols)
     filled = {tuple(r[c] for c in partition_cols) for r in _partition_rows(frozen, partition_cols)}
-    emptied = [r for r in touched_rows if tuple(r[c] for c in partition_cols) not in filled]
+    emptied = [r for r in touched if tuple(r[c] for c in partition_cols) not in filled]
     if filled:
         insert_overwrite(frozen, table, dynamic=True)
     drop_partitions(spark, table, emptied)
@@ -73,7 +87,7 @@ def upsert(batch: DataFrame, table: str, key: Sequence[str], partition_cols: Seq
     A batch with a repeated key is rejected. Only partitions holding batch rows or rows
     being replaced are rewritten, so a key that moves between partitions rewrites both.
     """
-    spark = batch.sparkSession
+    batch = freeze(batch)
     repeated = batch.groupBy(*key).count().where(F.col("count") > 1)
     if not has_at_most(repeated, 0):
         raise RepeatedKeyError(f"batch repeats keys {list(key)}")
@@ -89,16 +103,18 @@ def delete_insert(batch: DataFrame, table: str, key: Sequence[str], partition_co
 
 
 def _replace_by_key(batch: DataFrame, table: str, key: Sequence[str], partition_cols: Sequence[str]) -> None:
+    """Rewrite the partitions that hold batch rows or rows with a key of the batch.
+
+    The batch is evaluated once. The whole target is read for its keys and partition values only.
+    """
     spark = batch.sparkSession
     target = spark.table(table)
-    batch = batch.select(*target.columns)
-    batch_keys = batch.select(*key).distinct()
-    matched = target.join(batch_keys, list(key), "left_semi")
-    touched = batch.select(*partition_cols).unionByName(matched.select(*partition_cols)).distinct()
-    touched = freeze(touched)
-    in_touched = target.join(small_side(touched), list(partition_cols), "left_semi")
-    kept = in_touched.join(batch_keys, list(key), "left_anti")
-    _rewrite(spark, table, target, touched, kept.unionByName(batch), partition_cols)
+    batch = freeze(batch.select(*target.columns))
+    keys = batch.select(*key).distinct()
+    matched = target.select(*dict.fromkeys([*key, *partition_cols])).join(keys, list(key), "left_semi")
+    touched = _partition_rows(batch.select(*partition_cols).unionByName(matched.select(*partition_cols)), partition_cols)
+    kept = target.where(_in_partitions(touched)).join(keys, list(key), "left_anti").select(*target.columns)
+    _rewrite(spark, table, touched, kept.unionByName(batch), partition_cols)
 
 
 def replace_interval(batch: DataFrame, table: str, ts: str, start: str, end: str,
@@ -111,15 +127,14 @@ def replace_interval(batch: DataFrame, table: str, ts: str, start: str, end: str
     """
     spark = batch.sparkSession
     target = spark.table(table)
-    batch = batch.select(*target.columns)
+    batch = freeze(batch.select(*target.columns))
     lo = F.lit(start).cast("timestamp_ntz")
     hi = F.lit(end).cast("timestamp_ntz")
     scoped = target if partition_range is None else target.where(partition_range)
     in_interval = (F.col(ts) >= lo) & (F.col(ts) < hi)
-    touched = freeze(batch.select(*partition_cols).unionByName(scoped.where(in_interval).select(*partition_cols)).distinct())
-    in_touched = scoped.join(small_side(touched), list(partition_cols), "left_semi")
-    kept = in_touched.where(~in_interval | F.col(ts).isNull())
-    _rewrite(spark, table, target, touched, kept.unionByName(batch), partition_cols)
+    touched = _partition_rows(batch.select(*partition_cols).unionByName(scoped.where(in_interval).select(*partition_cols)), partition_cols)
+    kept = scoped.where(_in_partitions(touched)).where(~in_interval | F.col(ts).isNull())
+    _rewrite(spark, table, touched, kept.unionByName(batch), partition_cols)
 
 
 def newer_than(source: DataFrame, target: DataFrame, ts: str) -> DataFrame:
@@ -166,7 +181,7 @@ def expire_partitions(spark: SparkSession, table: str, column: str, before: str)
     """Drop every partition whose ``column`` value is before ``before``; return the dropped values."""
     parts = spark.sql(f"SHOW PARTITIONS {table}")
     values = parts.select(F.regexp_extract("partition", rf"{column}=([^/]*)", 1).alias("v"))
-    old = [r.v for r in values.where(F.col("v").cast("date") < F.lit(before).cast("date")).collect()]
+    old = [r.v for r in values.where(F.col("v").try_cast("date") < F.lit(before).cast("date")).collect()]
     drop_partitions(spark, table, [{column: v} for v in old])
     return old
 
@@ -175,6 +190,5 @@ def recluster(spark: SparkSession, table: str, partitions: DataFrame, sort_by: S
               partition_cols: Sequence[str]) -> None:
     """Rewrite the given partitions with rows sorted by ``sort_by`` inside each file."""
     target = spark.table(table)
-    rows = target.join(small_side(partitions.select(*partition_cols).distinct()), list(partition_cols), "left_semi")
-    ordered = rows.repartitionByRange(*partition_cols, *sort_by).sortWithinPartitions(*partition_cols, *sort_by)
-    insert_overwrite(freeze(ordered.select(*target.columns)), table, dynamic=True)
+    rows = target.where(_in_partitions(_partition_rows(partitions, partition_cols)))
+    insert_overwrite(freeze(clustered(rows, partition_cols, sort_by)), table, dynamic=True)

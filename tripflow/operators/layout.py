@@ -13,13 +13,13 @@ def day_column(ts: str) -> Column:
 
 
 def clustered(df: DataFrame, partition_cols: Sequence[str], cluster_by: Sequence[str] = ()) -> DataFrame:
-    """Range-partition on (partition columns, cluster keys) and sort inside each task.
+    """Range-partition on (partition columns, cluster keys, a row hash) and sort inside each task.
 
-    Range partitioning balances a hot day across several tasks while keeping each output
-    file sorted by the cluster keys, so Parquet min/max statistics can skip row groups.
+    The hash splits rows that are equal in all keys, so a hot day spreads over several tasks.
+    Each output file is sorted by the cluster keys, so Parquet min/max statistics can skip row groups.
     """
     keys = [*partition_cols, *cluster_by]
-    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return df.repartitionByRange(*keys, F.xxhash64(*df.columns)).sortWithinPartitions(*keys)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], cluster_by: Sequence[str] = (),

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripflow.operators.layout import clustered
 from tripflow.session import scratch_dir
 
 
@@ -28,8 +29,11 @@ def run_database(spark: SparkSession, label: str) -> str:
 
 
 def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Create or replace catalog table ``name`` from a query (the 'table' materialisation)."""
-    w = df.write.mode("overwrite").format("parquet")
+    """Create or replace catalog table ``name`` from a query (the 'table' materialisation).
+
+    Rows are grouped by partition before the write, so a task writes few files.
+    """
+    w = (clustered(df, partition_by) if partition_by else df).write.mode("overwrite").format("parquet")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.saveAsTable(name)

@@ -152,7 +152,7 @@ def grain_partitioned_trips(spark: SparkSession, root: str) -> DataFrame:
 def day_partitioned_table(spark: SparkSession, root: str, db: str) -> str:
     staged = _staged(spark, root).withColumn("pickup_date", F.to_date("pickup_datetime"))
     table = f"{db}.trips"
-    replace_table(clustered(staged, ["pickup_date"]), table, ["pickup_date"])
+    replace_table(staged, table, ["pickup_date"])
     return table
 
 

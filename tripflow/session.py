@@ -18,9 +18,8 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder). When the
-    session names none, a folder under the catalog warehouse is used, which is shared
-    storage by construction, and registered as the checkpoint folder.
+    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder). A local session
+    that names none uses a folder under its warehouse; a cluster must name one.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
@@ -28,6 +27,8 @@ def shared_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local[") and sc.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     folder = warehouse.rstrip("/") + "/_tripflow_shared"
     sc.setCheckpointDir(folder)

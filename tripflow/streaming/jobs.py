@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from tripflow.operators.relational import top_k
 from tripflow.session import read_table, scratch_dir, table_path, use_utc
+from tripflow.operators.prefix import prefix_max
 from tripflow.streaming.messages import ORDER, decode_messages, encode_messages
 from tripflow.streaming.windows import (
+    WATERMARK_SECONDS,
     mark_late,
     session_counts,
     tumbling_counts,
@@ -50,25 +52,32 @@ class RideWindowJob:
         self.state = f"{out_dir}/state"
         self.count_sink = f"{out_dir}/sink_pickup_counts"
         self.tip_sink = f"{out_dir}/sink_tip_totals"
-
-    def _read(self, path: str) -> DataFrame | None:
+        self.session_sink = f"{out_dir}/sink_session_counts"
+        empty = spark.createDataFrame([], RAW_MESSAGE_SCHEMA)
+        decoded, bad = decode_messages(empty)
+        marked = mark_late(with_event_time(decoded), delay_seconds, None)
+        self._empty = {
+            self.quarantine: bad, self.messages: marked, self.state: marked.select(F.col("event_time").alias("max_event_time")),
+            self.count_sink: tumbling_counts(marked, "5 minutes"), self.tip_sink: tumbling_sum(marked, "tip_amount", "total_tip", "1 hour"),
+        }
+
+    def _read(self, path: str) -> DataFrame:
+        """A table of the job; without rows as long as no batch has written any."""
+        empty = self._empty[path].withColumn("batch_id", F.lit(0)).limit(0)
         try:
-            return self.spark.read.parquet(path)
+            return self.spark.read.schema(empty.schema).parquet(path)
         except AnalysisException:
-            return None
+            return empty
 
     def _prior_max(self, batch_id: int):
-        state = self._read(self.state)
-        if state is None:
-            return None
-        return state.where(F.col("batch_id") < batch_id).agg(F.max("max_event_time")).first()[0]
+        return self._read(self.state).where(F.col("batch_id") < batch_id).agg(F.max("max_event_time")).first()[0]
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         decoded, bad = decode_messages(batch)
         _write_batch(bad, self.quarantine, batch_id)
         marked = mark_late(with_event_time(decoded), self.delay, self._prior_max(batch_id))
         _write_batch(marked, self.messages, batch_id)
-        written = self.spark.read.parquet(self.messages).where(F.col("batch_id") == batch_id)
+        written = self._read(self.messages).where(F.col("batch_id") == batch_id)
         kept = written.where(~F.col("is_late"))
         _write_batch(tumbling_counts(kept, "5 minutes"), self.count_sink, batch_id)
         _write_batch(tumbling_sum(kept, "tip_amount", "total_tip", "1 hour"), self.tip_sink, batch_id)
@@ -83,27 +92,28 @@ class RideWindowJob:
         query = (stream.writeStream.foreachBatch(self.process_batch)
                  .option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start())
         query.awaitTermination()
+        # Sessions may grow across batches, so their sink is replaced after each run.
+        session_counts(self.kept_messages()).write.mode("overwrite").parquet(self.session_sink)
 
     def kept_messages(self) -> DataFrame:
-        return self.spark.read.parquet(self.messages).where(~F.col("is_late"))
+        return self._read(self.messages).where(~F.col("is_late"))
 
     def tumbling_counts(self) -> DataFrame:
-        sink = self.spark.read.parquet(self.count_sink)
+        sink = self._read(self.count_sink)
         return sink.groupBy("window_start", "PULocationID").agg(F.sum("num_trips").cast("bigint").alias("num_trips"))
 
     def tip_totals(self) -> DataFrame:
-        sink = self.spark.read.parquet(self.tip_sink)
+        sink = self._read(self.tip_sink)
         return sink.groupBy("window_start").agg(F.sum("total_tip").alias("total_tip"))
 
     def session_counts(self) -> DataFrame:
-        return session_counts(self.kept_messages())
+        return self.spark.read.parquet(self.session_sink)
 
     def late_count(self) -> DataFrame:
-        return self.spark.read.parquet(self.messages).agg(F.count_if("is_late").alias("late_messages"))
+        return self._read(self.messages).agg(F.count_if("is_late").alias("late_messages"))
 
     def malformed_count(self) -> int:
-        q = self._read(self.quarantine)
-        return 0 if q is None else q.count()
+        return self._read(self.quarantine).count()
 
 
 def topic_glob(root: str) -> str:
@@ -159,6 +169,15 @@ def messages_per_partition(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("message_count"))
 
 
+def late_message_list(spark: SparkSession, root: str) -> DataFrame:
+    """The ride messages dropped as late, each with the largest event time seen before it."""
+    good, _ = decoded_batch(spark, root)
+    timed = with_event_time(good).where("event_time is not null")
+    seen = prefix_max(timed, "event_time", ORDER, out="max_event_time")
+    late = F.col("event_time") < F.col("max_event_time") - F.make_interval(secs=F.lit(WATERMARK_SECONDS))
+    return seen.where(late).select("partition_id", "offset_id", "event_time", "max_event_time")
+
+
 def late_message_drops(spark: SparkSession, root: str) -> DataFrame:
     """Valid messages dropped as late by the 5-second watermark, and malformed payloads."""
     good, bad = decoded_batch(spark, root)

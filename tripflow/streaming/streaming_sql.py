@@ -104,3 +104,7 @@ ORDER BY total_tip DESC, window_start LIMIT 1
 LONG_TRIP_RUNNING_COUNT_SQL = f"""
 SELECT count(*) AS long_trips FROM ({VALID_MESSAGES_SQL}) v WHERE trip_distance > 5
 """
+
+LATE_MESSAGE_LIST_SQL = f"""
+SELECT partition_id, offset_id, event_time, seen_max AS max_event_time FROM ({_MARKED}) m WHERE is_late
+"""
