@@ -56,6 +56,16 @@ def test_quotas_are_split_exactly_and_fairly(spark):
     assert all(40 <= r.quotas[0] <= 90 for r in found)
 
 
+def test_large_quotas_and_many_shards(spark):
+    quotas = [30_000_000_000, 5_000, 20_000_000_000, 3]
+    found = source_mixing.split_quotas(spark.createDataFrame([(quotas,)], "quotas array<long>"), 2000).collect()
+    assert sorted(r.shard for r in found) == list(range(2000))
+    assert [sum(r.quotas[i] for r in found) for i in range(4)] == quotas
+    assert all(min(r.quotas) >= 0 and abs(r.quotas[0] - 15_000_000) < 40_000 for r in found)
+    spread = sum((r.quotas[0] - 15_000_000) ** 2 for r in found) / 2000
+    assert spread == pytest.approx(25_000_000 * 0.6 * 0.4, rel=0.25)
+
+
 def test_mixed_texts(spark):
     docs = documents(spark, [(1, "a b c d"), (1, "a b c d"), (None, "e\tf"), (3, None)])
     rows = source_mixing.mix_corpus(spark, docs, "").collect()
