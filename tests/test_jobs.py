@@ -1,6 +1,7 @@
 """Laws of the jobs that keep tables up to date: merges, loads, layouts, streams and explanations."""
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +10,8 @@ from tripflow.ml import tips
 from tripflow.operators import incremental
 from tripflow.operators.layout import clustered
 from tripflow.operators.tables import replace_table, run_database
-from tripflow.plans import loads
-from tripflow.sources.files import read_periods
+from tripflow.plans import loads, star, star_build
+from tripflow.sources.files import external_csv_table, read_csv_typed, read_periods
 from tripflow.streaming.jobs import RAW_MESSAGE_SCHEMA, RideWindowJob, topic_glob
 
 
@@ -80,3 +81,73 @@ def test_damaged_and_missing_months_are_reported(spark, tmp_path):
     assert found.rows.columns == ["n", "s", "taxi_type"] and found.rows.count() == 1
     assert found.skipped == [("green", "2020-02"), ("green", "2020-03")]
     assert read_periods(spark, f"{tmp_path}/none_{{service}}_{{period}}", ["green"], "2020-01-01", "2020-01-01").rows.count() == 0
+
+
+MONTHS = ["2019-03", "2019-04", "2019-05"]
+
+
+@pytest.fixture
+def few_months(spark, data_dir, tmp_path):
+    """The trip tables cut to three monthly files, with the lookups."""
+    for table in ("green_tripdata", "yellow_tripdata", "taxi_zones", "payment_types"):
+        rows = spark.read.parquet(os.path.join(data_dir, "sf0.001", f"{table}.parquet"))
+        if "filename" in rows.columns:
+            rows = rows.where(F.regexp_extract("filename", r"\d{4}-\d{2}", 0).isin(MONTHS))
+        rows.write.parquet(f"{tmp_path}/{table}.parquet")
+    return str(tmp_path)
+
+
+def _fact_rows(spark, folder, first, last):
+    green, yellow, zones, payments = star.raw_trips(spark, folder)
+    chosen = F.regexp_extract("filename", r"\d{4}-\d{2}", 0).between(first, last)
+    trips = star.union_services(star.stage_green(green.where(chosen)), star.stage_yellow(yellow.where(chosen)))
+    return star.enrich_trips(star.clean_trips(trips, payments), zones).collect()
+
+
+def test_monthly_merges_keep_the_latest_row_of_every_trip(spark, few_months):
+    want = {}
+    for month in MONTHS:
+        want |= {r.trip_id: r for r in _fact_rows(spark, few_months, month, month)}
+    got = star_build.fact_incremental_runs(spark, few_months).collect()
+    assert len(got) == len(want) and {r.trip_id: r for r in got} == want
+
+
+def test_full_refresh_finds_the_trips_that_newer_only_runs_missed(spark, few_months):
+    before, latest = Counter(), None
+    for month in MONTHS:
+        new = [r for r in _fact_rows(spark, few_months, MONTHS[0], month) if latest is None or r.pickup_datetime > latest]
+        before.update((r.service_type, r.pickup_datetime.strftime("%Y-%m-01")) for r in new)
+        latest = max([r.pickup_datetime for r in new] + ([latest] if latest else []))
+    after = Counter((r.service_type, r.pickup_datetime.strftime("%Y-%m-01")) for r in _fact_rows(spark, few_months, MONTHS[0], MONTHS[-1]))
+    got = {(r.service_type, str(r.pickup_month)): (r.trips_before, r.trips_after) for r in star_build.fact_full_refresh(spark, few_months).collect()}
+    assert got == {k: (before[k], n) for k, n in after.items()}
+
+
+def test_a_repeated_schedule_adds_nothing(spark, few_months):
+    want = {}
+    for service, prefix in (("green", "lpep"), ("yellow", "tpep")):
+        rows = spark.read.parquet(f"{few_months}/{service}_tripdata.parquet").select("filename", loads.yellow_row_id(prefix).alias("id")).collect()
+        seen = set()
+        for month in MONTHS:
+            ids = [r.id for r in rows if month in r.filename]
+            want[service, month] = (len(ids), sum(i not in seen for i in ids), 0)
+            seen |= set(ids)
+    got = loads.scheduled_month_loads(spark, few_months).collect()
+    assert {(r.service, r.period): (r.file_rows, r.inserted_rows, r.reinserted_rows) for r in got} == want
+
+
+def test_targets_describe_their_columns(spark, few_months):
+    db = run_database(spark, "described")
+    loads.load_service_month(spark, few_months, "yellow", 2019, 3, db)
+    notes = {r.col_name: r.comment for r in spark.sql(f"DESCRIBE {db}.yellow_tripdata").collect()}
+    assert notes == {c: loads.COLUMN_DESCRIPTIONS[c] for c in notes}
+
+
+def test_surplus_values_are_ignored_and_unfit_ones_fail(spark, tmp_path):
+    # Made-up files with a surplus value, an empty field and a value of the wrong type.
+    (tmp_path / "a_1.csv").write_text("n,day\n1,2020-01-02,more\n,2020-01-03\n")
+    (tmp_path / "b_1.csv").write_text("n,day\nmany,2020-01-02\n")
+    got = external_csv_table(spark, f"{tmp_path}/a_*.csv", "n int, day date", "surplus_files").collect()
+    assert sorted((r.n or 0, str(r.day), r.filename) for r in got) == [(0, "2020-01-03", "a_1.csv"), (1, "2020-01-02", "a_1.csv")]
+    with pytest.raises(Exception, match="does not fit n"):
+        read_csv_typed(spark, f"{tmp_path}/b_1.csv", "n int, day date", strict=False).collect()

@@ -81,17 +81,18 @@ def insert_new(batch: DataFrame, table: str, key: Sequence[str] | str) -> DataFr
     return fresh
 
 
-def upsert(batch: DataFrame, table: str, key: Sequence[str], partition_cols: Sequence[str]) -> None:
+def upsert(batch: DataFrame, table: str, key: Sequence[str], partition_cols: Sequence[str], keys_move: bool = True) -> None:
     """Replace target rows whose key occurs in the batch and insert the other batch rows.
 
     A batch with a repeated key is rejected. Only partitions holding batch rows or rows
     being replaced are rewritten, so a key that moves between partitions rewrites both.
+    Where the key determines the partition, ``keys_move=False`` saves the search for such rows.
     """
-    batch = freeze(batch)
+    batch = freeze(batch.select(*batch.sparkSession.table(table).columns))
     repeated = batch.groupBy(*key).count().where(F.col("count") > 1)
     if not has_at_most(repeated, 0):
         raise RepeatedKeyError(f"batch repeats keys {list(key)}")
-    _replace_by_key(batch, table, key, partition_cols)
+    _replace_by_key(batch, table, key, partition_cols, keys_move)
 
 
 def delete_insert(batch: DataFrame, table: str, key: Sequence[str], partition_cols: Sequence[str]) -> None:
@@ -99,20 +100,23 @@ def delete_insert(batch: DataFrame, table: str, key: Sequence[str], partition_co
 
     Keys may repeat in the batch and all repeats are inserted; NULL keys never match.
     """
-    _replace_by_key(batch, table, key, partition_cols)
+    _replace_by_key(freeze(batch.select(*batch.sparkSession.table(table).columns)), table, key, partition_cols, True)
 
 
-def _replace_by_key(batch: DataFrame, table: str, key: Sequence[str], partition_cols: Sequence[str]) -> None:
+def _replace_by_key(batch: DataFrame, table: str, key: Sequence[str], partition_cols: Sequence[str], keys_move: bool) -> None:
     """Rewrite the partitions that hold batch rows or rows with a key of the batch.
 
-    The batch is evaluated once. The whole target is read for its keys and partition values only.
+    ``batch`` is frozen. If keys can move, the whole target is read for its keys and partition
+    values; all other columns are read in the touched partitions only.
     """
     spark = batch.sparkSession
     target = spark.table(table)
-    batch = freeze(batch.select(*target.columns))
     keys = batch.select(*key).distinct()
-    matched = target.select(*dict.fromkeys([*key, *partition_cols])).join(keys, list(key), "left_semi")
-    touched = _partition_rows(batch.select(*partition_cols).unionByName(matched.select(*partition_cols)), partition_cols)
+    values = batch.select(*partition_cols)
+    if keys_move:
+        matched = target.select(*dict.fromkeys([*key, *partition_cols])).join(keys, list(key), "left_semi")
+        values = values.unionByName(matched.select(*partition_cols))
+    touched = _partition_rows(values, partition_cols)
     kept = target.where(_in_partitions(touched)).join(keys, list(key), "left_anti").select(*target.columns)
     _rewrite(spark, table, touched, kept.unionByName(batch), partition_cols)
 

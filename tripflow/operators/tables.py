@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripflow.operators.layout import clustered
 from tripflow.session import scratch_dir
@@ -28,12 +29,13 @@ def run_database(spark: SparkSession, label: str) -> str:
     return name
 
 
-def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> DataFrame:
     """Create or replace catalog table ``name`` from a query (the 'table' materialisation).
 
-    Rows are grouped by partition before the write, so a task writes few files.
+    Rows are grouped by partition before the write, so a task writes few files; those of a
+    partition are sorted by ``cluster_by``.
     """
-    w = (clustered(df, partition_by) if partition_by else df).write.mode("overwrite").format("parquet")
+    w = (clustered(df, partition_by, cluster_by) if partition_by else df).write.mode("overwrite").format("parquet")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.saveAsTable(name)
@@ -46,11 +48,13 @@ def create_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def create_like(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
-    """Create an empty table with ``df``'s schema if it does not exist."""
+def create_like(df: DataFrame, name: str, partition_by: Sequence[str] = (), descriptions: Mapping[str, str] | None = None) -> None:
+    """Create an empty table with ``df``'s schema if it does not exist, and describe its columns."""
     spark = df.sparkSession
     if not spark.catalog.tableExists(name):
-        w = df.limit(0).write.format("parquet")
+        notes = descriptions or {}
+        described = df.select(*[F.col(c).alias(c, metadata={"comment": notes[c]}) if c in notes else F.col(c) for c in df.columns])
+        w = described.limit(0).write.format("parquet")
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.saveAsTable(name)

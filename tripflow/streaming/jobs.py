@@ -53,6 +53,7 @@ class RideWindowJob:
         self.count_sink = f"{out_dir}/sink_pickup_counts"
         self.tip_sink = f"{out_dir}/sink_tip_totals"
         self.session_sink = f"{out_dir}/sink_session_counts"
+        self.window_sink = f"{out_dir}/sink_pickup_windows"
         empty = spark.createDataFrame([], RAW_MESSAGE_SCHEMA)
         decoded, bad = decode_messages(empty)
         marked = mark_late(with_event_time(decoded), delay_seconds, None)
@@ -92,7 +93,8 @@ class RideWindowJob:
         query = (stream.writeStream.foreachBatch(self.process_batch)
                  .option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start())
         query.awaitTermination()
-        # Sessions may grow across batches, so their sink is replaced after each run.
+        # Windows and sessions may grow across batches, so these sinks are replaced after each run.
+        self.tumbling_counts().write.mode("overwrite").parquet(self.window_sink)
         session_counts(self.kept_messages()).write.mode("overwrite").parquet(self.session_sink)
 
     def kept_messages(self) -> DataFrame:
@@ -102,6 +104,10 @@ class RideWindowJob:
         sink = self._read(self.count_sink)
         return sink.groupBy("window_start", "PULocationID").agg(F.sum("num_trips").cast("bigint").alias("num_trips"))
 
+    def stored_windows(self) -> DataFrame:
+        """Pickups per zone and window as the last run stored them, one row for each."""
+        return self.spark.read.parquet(self.window_sink)
+
     def tip_totals(self) -> DataFrame:
         sink = self._read(self.tip_sink)
         return sink.groupBy("window_start").agg(F.sum("total_tip").alias("total_tip"))
