@@ -1,3 +1,4 @@
+import itertools
 import random
 
 import numpy as np
@@ -36,5 +37,35 @@ def test_planted_passages_are_found(spark):
 
 def test_best_overlap():
     doc = np.array([9, 9, 1, 2, 3, 0, 5, 6, 7, 9])
-    assert decontamination.best_overlap(doc, np.array([1, 2, 3, 4, 5, 6, 7]), 2) == (3, 3)
+    assert decontamination.best_overlap(doc, np.array([1, 2, 3, 4, 5, 6, 7]), 2) == (7, 6)
     assert decontamination.best_overlap(np.arange(40), np.where(np.arange(40) % 8 == 7, -1, np.arange(40)), 0) == (39, 35)
+
+
+def test_short_passages_with_replaced_words_are_found(spark):
+    rng = random.Random(14)
+    items, rows = [], []
+    for number, (length, replaced) in enumerate([(15, 2), (18, 3), (20, 3), (25, 4)] * 40):
+        words = [f"i{number}w{i}" for i in range(length)]
+        items.append((number, " ".join(words)))
+        for i in rng.sample(range(length), replaced):
+            words[i] = "other"
+        around = [f"d{number}w{i}" for i in range(60)]
+        rows.append((number, " ".join(around[:30] + words + around[30:])))
+    got = decontamination.leaks(documents(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(i, i) for i in range(len(items))]
+
+
+def test_seeds_hit_every_similar_stretch():
+    for length, replaced in ((10, 1), (11, 2), (15, 2), (16, 3), (21, 4)):
+        item = np.arange(length, dtype=np.uint64)
+        known = [set(s.tolist()) for s, _ in decontamination.seeds(item)]
+        for places in itertools.combinations(range(1, length - 1), replaced):
+            doc = item.copy()
+            doc[list(places)] += np.uint64(1000)
+            assert any(k & set(s.tolist()) for k, (s, _) in zip(known, decontamination.seeds(doc))), places
+
+
+def test_longest_overlap_counts():
+    item = np.arange(15)
+    assert decontamination.best_overlap(np.where((item == 6) | (item == 7), -1, item), item, 0) == (15, 13)
+    assert decontamination.best_overlap(item + 20, item, 0) == (0, 0)

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from tripflow.llm import tables
 
-# Places of the compared words in a window; all others may differ.
-MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 2, 5, 7, 8), (0, 1, 3, 6, 7, 8), (0, 2, 3, 5, 6, 8))
+# Places of the compared words in a window; all others may differ. Together they hit every stretch of
+# 10 to 27 words that agrees in over ``MIN_SAME`` of them, wherever the other words are.
+MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 2, 4, 5, 6), (0, 1, 2, 5, 7, 8), (0, 1, 3, 6, 7, 8), (0, 2, 3, 5, 6, 8))
 MIN_WORDS = 10
 MIN_SAME = 0.8
 
@@ -110,18 +111,22 @@ def _regions(docs: DataFrame, table: np.ndarray) -> DataFrame:
 
 
 def best_overlap(doc: np.ndarray, item: np.ndarray, offset: int) -> tuple[int, int]:
-    """Length and equal words of the best stretch of ``item`` laid over ``doc`` at ``offset``.
+    """Length and equal words of the longest stretch of ``item`` laid over ``doc`` at ``offset``.
 
-    A stretch scores a point for an equal word and loses so many for another one that a positive
-    score means a share of over ``MIN_SAME`` equal words.
+    A stretch begins and ends on equal words and agrees in a share of over ``MIN_SAME``: with a point
+    for an equal word and so many lost for another one, its points are above 0.
     """
     start, end = max(0, offset), min(len(doc), offset + len(item))
     same = doc[start:end] == item[start - offset:end - offset]
+    if not same.any():
+        return 0, 0
     total = np.concatenate([[0], np.cumsum(np.where(same, 1, -round(MIN_SAME / (1 - MIN_SAME))))])
-    gain = total - np.minimum.accumulate(total)
-    # The longest of equally good stretches.
-    to = int(np.flatnonzero(gain == gain.max())[-1])
-    since = int(total[:to + 1].argmin())
+    # Each stretch that ends on an equal word starts at the first one with fewer points before it.
+    least = np.minimum.accumulate(np.where(same, total[:-1], len(same) + 1))
+    ends = np.flatnonzero(same) + 1
+    starts = np.searchsorted(-least, -total[ends], side="right")
+    best = int((ends - starts).argmax())
+    since, to = int(starts[best]), int(ends[best])
     return to - since, int(same[since:to].sum())
 
 
