@@ -42,3 +42,32 @@ def test_cut_is_minimal():
             return sum(abs(t) for t, s in zip(ties, side) if (t > 0) != s and t) + sum(c for a, b, c in edges if side[a] != side[b])
 
         assert cost(main_text.minimum_cut(ties, edges)) == min(map(cost, itertools.product([False, True], repeat=n)))
+
+
+STORY = "This paragraph tells a story at some length, with words enough to look like an article."
+
+
+def test_attributes_that_only_mention_a_name_hide_nothing():
+    for attributes in ('style="overflow:hidden"', 'title="The hidden cost"', 'class="with-sidebar"', 'class="no-sidebar"', 'class="has-header wide"',
+                       'data-id="sidebar"', 'title="display:none explained"', 'class="hidden-gems"'):
+        for page in (f"<body {attributes}><article><p>{STORY}</article></body>", f"<html {attributes}><body><p>{STORY}</body></html>",
+                     f"<div {attributes}><article><p>{STORY}</article></div>", f"<div {attributes}><p>{STORY}</div>",
+                     f"<article {attributes}><p>{STORY}</article>"):
+            assert main_text.main_text(page) == STORY, page
+
+
+def test_hidden_and_outside_elements_stay_out():
+    for attributes in ("hidden", 'style="color:red; display: none"', "aria-hidden=true", 'class="wide sidebar"', "id=comments", 'class="site-footer"',
+                       'class="cookie-notice"', 'role="navigation"'):
+        assert main_text.main_text(f"<article><p>{STORY}</article><div {attributes}><p>{STORY} Not this.</div>") == STORY, attributes
+        assert main_text.main_text(f"<article><p>{STORY}<div {attributes}><p>Not this.</div></article>") == STORY, attributes
+
+
+def test_article_outweighs_the_name_of_its_wrapper():
+    for tag in ("article", "main"):
+        page = f'<div class="sidebar"><p>Links.</p><{tag}><p>{STORY}<div class="ad">Buy now!</div></{tag}></div>'
+        assert main_text.main_text(page) == STORY
+        assert main_text.main_text(f"<main><h1>Title</h1>{page}</main>") == f"Title\n{STORY}"
+    comments = "<article><p>First! Great article.</p></article>" * 9
+    assert main_text.main_text(f'<article><p>{STORY}</article><div class="comments">{comments}</div>') == STORY
+    assert main_text.main_text(f'<div class="comments">{comments}</div><article><p>{STORY}</article>') == STORY

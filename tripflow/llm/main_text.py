@@ -11,7 +11,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from tripflow.llm import tables
 
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"]*"|'[^']*')*)/?>""")
-_NAMED = re.compile(r"""(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-_HIDDEN = re.compile(r"""(?<![\w-])hidden(?![\w-])|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'=<>/]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+_NAMING = ("class", "id", "role", "itemprop")
+_UNSEEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 _SKIPPED = frozenset("script style template noscript iframe svg math title textarea select object canvas".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
@@ -36,6 +37,9 @@ _OUTSIDE_NAMES = frozenset("""ad ads advert advertisement adverts advertising ba
 consent contentinfo cookie cookies disqus footer form header masthead menu modal nav navbar navigation newsletter notice pagination
 popup promo promoted related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe
 toolbar widget""".split())
+# Words that may stand beside an outside name: "site-footer" is a footer, "with-sidebar" no sidebar.
+_PART_NAMES = frozenset("""area article bar block bottom box buttons entry global links list main page post posts primary section
+site top""".split())
 _INSIDE_TAGS = frozenset(("article", "main"))
 _INSIDE_NAMES = frozenset("article articlebody content entry main post story".split())
 _LEAF = re.compile("p|h[1-6]")
@@ -51,6 +55,7 @@ class Block:
     inside: bool
     outside: bool
     heading: bool
+    article: int = 0
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
@@ -62,6 +67,45 @@ class _Element:
     number: int
     inside: bool
     outside: bool
+    # Under an element that only its name puts outside.
+    named: bool = False
+    # The outermost article or main element under such an element.
+    article: int = 0
+
+
+def _marks(tag: str, attributes: str) -> tuple[bool, bool, bool]:
+    """Whether an element is part of the article, is outside it, and is outside it by its name only."""
+    if tag in ("body", "html"):
+        return False, False, False
+    values = {}
+    for m in _ATTRIBUTE.finditer(attributes):
+        values.setdefault(m[1].lower(), (m[2] or "").strip("\"'"))
+    hidden = "hidden" in values or values.get("aria-hidden", "").lower() == "true" or bool(_UNSEEN.search(values.get("style", "")))
+    inside = named = False
+    for name in " ".join(values.get(k, "") for k in _NAMING).split():
+        words = set(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", name).lower()))
+        if words & _OUTSIDE_NAMES:
+            named |= words <= _OUTSIDE_NAMES | _PART_NAMES
+        else:
+            inside |= bool(words & _INSIDE_NAMES)
+    outside = hidden or tag in _OUTSIDE_TAGS
+    marked = tag in _INSIDE_TAGS
+    return marked or inside and not named and not outside, outside, named and not marked
+
+
+def _settle(found: list[Block]) -> None:
+    """Decide about articles under elements that are outside by name.
+
+    Such an article is a comment or a teaser if the page has a longer one elsewhere; otherwise it is
+    the article of the page, and the name only says how the page is laid out.
+    """
+    sizes = Counter()
+    for block in found:
+        if block.inside and not block.outside:
+            sizes[block.article] += len(block.text)
+    for block in found:
+        if block.article and sizes[block.article] <= sizes[0]:
+            block.outside = True
 
 
 def blocks(page: str) -> list[Block]:
@@ -76,7 +120,9 @@ def blocks(page: str) -> list[Block]:
         if current is None:
             holder = next(e for e in reversed(stack) if e.tag not in _INLINE)
             parent = next(e for e in reversed(stack) if e.tag not in _INLINE and not _LEAF.fullmatch(e.tag))
-            current = Block(parent.number, stack[-1].inside, stack[-1].outside, re.fullmatch("h[1-6]", holder.tag) is not None)
+            inner = stack[-1]
+            outside = inner.outside or inner.named and not inner.article
+            current = Block(parent.number, inner.inside, outside, re.fullmatch("h[1-6]", holder.tag) is not None, inner.article)
             out.append(current)
         current.parts.append(text)
         current.linked += len(text) if links else 0
@@ -121,14 +167,16 @@ def blocks(page: str) -> list[Block]:
                     close(place)
             number += 1
             above = stack[-1]
-            names = {w for m in _NAMED.finditer(attributes) for w in re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", m[1]).lower())}
-            off = tag in _OUTSIDE_TAGS or bool(names & _OUTSIDE_NAMES) and tag not in ("body", "html") or bool(_HIDDEN.search(attributes))
-            on = tag in _INSIDE_TAGS or bool(names & _INSIDE_NAMES) and not off
-            stack.append(_Element(tag, number, above.inside or on, above.outside or off))
+            on, off, named = _marks(tag, attributes)
+            article = above.article or (number if above.named and tag in _INSIDE_TAGS else 0)
+            # Names inside such an article count as they do elsewhere.
+            off |= named and article > 0
+            stack.append(_Element(tag, number, above.inside or on, above.outside or off, above.named or named, article))
             links += tag == "a"
     add(page[at:])
     for block in out:
         block.text = " ".join(html.unescape("".join(block.parts)).split())
+    _settle(out)
     return [b for b in out if b.text]
 
 
