@@ -58,3 +58,23 @@ def test_documents_are_redacted(spark):
     assert [r.text for r in got[1:4]] == [t for _, t in rows[1:4]]
     assert "DE89" not in got[4].text and docs.columns == list(got[0].asDict())
     assert personal.redact_personal_data(spark, docs.limit(0), "").count() == 0
+
+
+def test_names_of_all_languages_are_redacted(spark):
+    texts = {"Gestern kam Hans Müller an.": "Gestern kam [NAME] an.", "Ask Dr. Jürgen Müller.": "Ask [NAME].",
+             "Hier, Pierre Lefèvre est parti.": "Hier, [NAME] est parti.", "Frau Prof. Özlem Yıldız-Groß lehrt hier.": "[NAME] lehrt hier.",
+             "Le rapport de Mme Élodie Gauthier est ici.": "Le rapport de [NAME] est ici.", "Habla la Sra. Núñez hoy.": "Habla la [NAME] hoy.",
+             "Mein Name ist Thorsten Jäger.": "Mein Name ist [NAME].", "Je m'appelle Océane Lefèvre, bonjour.": "Je m'appelle [NAME], bonjour.",
+             "Me llamo Íñigo de la Peña García.": "Me llamo [NAME].", "Kind regards,\nSiobhán O'Brien": "Kind regards,\n[NAME]",
+             "Dear Customer Service, the New York office is closed.": "Dear Customer Service, the New York office is closed.",
+             "Das Buch heißt Der Prozess.": "Das Buch heißt Der Prozess.",
+             "Der Deutsche Bundestag tagt in Berlin Mitte.": "Der Deutsche Bundestag tagt in Berlin Mitte."}
+    docs = documents(spark, list(enumerate(texts)))
+    assert [r.text for r in personal.redact_personal_data(spark, docs, "").orderBy("doc_id").collect()] == list(texts.values())
+
+
+def test_names_are_found_among_other_kinds():
+    texts = [f"Host {i % 250}.7.7.{i % 300}, card 4111 1111 1111 {1000 + i}, mail a{i}@example.org" for i in range(600)]
+    model = personal.train(Counter((p[0], personal.votes(t, *p)) for t in texts for p in personal.proposals(t)))
+    for text in ("Dr. Jürgen Müller", "Hans Müller", "Mein Name ist Thorsten Jäger", "Mme Gauthier"):
+        assert [s[0] for s in personal.find(text, model)] == ["name"], text

@@ -35,14 +35,33 @@ _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _SSN = re.compile(r"(?<![0-9-])([0-9]{3})-([0-9]{2})-([0-9]{4})(?![0-9-])")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
-_TITLED = re.compile(r"(?<!\w)(?:Mr|Mrs|Ms|Dr|Prof)\.? [A-Z][a-z]+(?: [A-Z][a-z]+)?(?!\w)")
+
+# Letters of the alphabets with capitals; accents may follow their letter as marks of their own.
+_CAPITAL = "".join(c for c in map(chr, range(0x2000)) if c.isupper())
+_SMALL = "".join(c for c in map(chr, range(0x2000)) if c.islower()) + "\u0300-\u036f"
+_PART = rf"[{_CAPITAL}][\u0300-\u036f]*[{_SMALL}]+"
+# Also Müller-Lüdenscheidt, O'Brien and McDonald.
+_WORD = rf"(?:[{_CAPITAL}]['’])?{_PART}(?:-?{_PART})*"
+_SURNAME = rf"(?: [{_CAPITAL}]\.)? (?:(?:de|del|der|den|du|la|las|le|los|van|von|zu) ){{0,3}}{_WORD}"
+_TITLE = r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herrn?|Frau|M\.|Mme|Mlle|Monsieur|Madame|Mademoiselle|Sra?|Srta|Señor(?:a|ita)?|Don|Doña)\.?"
+# Where a name or title can begin; the patterns for names are tried only there.
+_BEGIN = re.compile(rf"[{_CAPITAL}](?<!\w\w)")
+_TITLED = re.compile(rf"{_TITLE}(?: {_TITLE})* {_WORD}(?:{_SURNAME}){{0,2}}(?!\w)")
+# Words that introduce a person, in English, German, French and Spanish, and words that follow them but begin no name.
+_INTRODUCTION = r"""name(?: is| ist|:)|named|dear|regards|sincerely|signed|(?:written|posted) by|interview with|i am|i['’]m
+|ich bin|hei(?:ß|ss)en?|hei(?:ß|ss)t|namens|lieber?|gr(?:ü|ue)(?:ß|ss)en?|je suis|[ms]['’]appelle|nom(?: est|:)|nommée?|cher|chère|cordialement
+|(?:me|se) llam[oa]|nombre(?: es|:)|soy|estimad[oa]|querid[oa]|saludos|atentamente""".replace("\n", "")
+_NO_NAME = "Sir|Madam|Customer|Hiring|Support|Sales|Team|Editor|Valued|Damen|Kunden|Kundin|Clients?|Clientes?|The|Der|Die|Das|Le|La|Les|El|Los|Las"
+_INTRODUCED = re.compile(rf"(?!(?:{_NO_NAME})(?!\w)){_WORD}(?:{_SURNAME}){{1,2}}(?!\w)")
+_INTRODUCES = re.compile(rf"(?<!\w)(?:{_INTRODUCTION})[,:]?\s+\Z", re.I)
 
 # Frequent given names of English, German, French and Spanish speakers.
 GIVEN_NAMES = """James Mary Robert Patricia John Jennifer Michael Linda David Elizabeth William Barbara
 Richard Susan Joseph Jessica Thomas Sarah Charles Karen Christopher Daniel Matthew Anthony Emily Laura
 Hans Peter Klaus Wolfgang Ursula Monika Petra Sabine Andreas Stefan Jean Pierre Michel Philippe Marie
-Nathalie Isabelle Sylvie Catherine Jose Antonio Manuel Francisco Carmen Josefa Isabel Dolores Pilar""".split()
-_NAMED = re.compile(rf"(?<!\w)(?:{'|'.join(GIVEN_NAMES)}) [A-Z][a-z]{{2,}}(?!\w)")
+Nathalie Isabelle Sylvie Catherine Jose Antonio Manuel Francisco Carmen Josefa Isabel Dolores Pilar
+Jürgen Günter Jörg François José María Jesús Ángel""".split()
+_NAMED = re.compile(rf"(?:{'|'.join(GIVEN_NAMES)})(?:{_SURNAME}){{1,2}}(?<=\w\w\w)(?!\w)")
 _LISTED = {
     "email": re.compile(r"\.(?:com|org|net|edu|gov|de|fr|es|uk|io)$", re.I),
     "card": re.compile(r"^(?:4|5[1-5]|2[2-7]|3[47]|6)"),
@@ -55,7 +74,7 @@ _BEFORE = {
     "ip": re.compile(r"\bip\b|address|host|server|client", re.I),
     "card": re.compile(r"card|visa|credit|payment|charge", re.I),
     "phone": re.compile(r"phone|call|tel\b|tel\.|mobile|fax|contact", re.I),
-    "name": re.compile(r"name|dear|contact|by|from|regards", re.I),
+    "name": re.compile(rf"name|dear|contact|by|from|regards|{_INTRODUCTION}", re.I),
     "ssn": re.compile(r"ssn|social|security|tax", re.I),
     "iban": re.compile(r"iban|account|bank|transfer", re.I),
 }
@@ -89,6 +108,14 @@ def _mod97(iban: str) -> bool:
     return int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
 
 
+def _name(text: str, start: int) -> re.Match | None:
+    """The name that begins at a place, by its title, its given name or the words before it."""
+    found = _TITLED.match(text, start) or _NAMED.match(text, start)
+    if found is None and (full := _INTRODUCED.match(text, start)) and _INTRODUCES.search(text[max(0, start - _CONTEXT):start]):
+        found = full
+    return found
+
+
 def proposals(text: str) -> Iterator[tuple[str, int, int, bool]]:
     """Kind, start, end and well-formedness of all spans that the patterns propose."""
     for start, end in _emails(text):
@@ -102,10 +129,11 @@ def proposals(text: str) -> Iterator[tuple[str, int, int, bool]]:
     for m in _PHONE.finditer(text):
         yield "phone", *m.span(), 9 <= len(_digits(m[0])) <= 15
     taken = 0
-    for m in sorted([*_TITLED.finditer(text), *_NAMED.finditer(text)], key=lambda m: (m.start(), -m.end())):
-        if m.start() >= taken:
+    for at in _BEGIN.finditer(text):
+        start = at.start()
+        if start >= taken and (m := _name(text, start)):
             taken = m.end()
-            yield "name", *m.span(), m[0].count(" ") > 0
+            yield "name", *m.span(), True
     for m in _SSN.finditer(text):
         yield "ssn", *m.span(), m[1] not in ("000", "666") and m[1] < "900" and m[2] != "00" and m[3] != "0000"
     for m in _IBAN.finditer(text):
@@ -113,11 +141,14 @@ def proposals(text: str) -> Iterator[tuple[str, int, int, bool]]:
 
 
 def votes(text: str, kind: str, start: int, end: int, formed: bool) -> tuple[int, int, int, int]:
-    """What the labelers say of a span: 1 for, -1 against, 0 nothing."""
+    """What the labelers say of a span: 1 for, -1 against, 0 nothing.
+
+    Most names are not in the short list of given names, so a missing one says nothing.
+    """
     listed = _LISTED.get(kind)
     touching = text[max(0, start - 1):start] + text[end:end + 1]
     return (1 if formed else -1,
-            0 if listed is None else 1 if listed.search(text[start:end]) else -1,
+            0 if listed is None else 1 if listed.search(text[start:end]) else 0 if kind == "name" else -1,
             1 if _BEFORE[kind].search(text[max(0, start - _CONTEXT):start]) else 0,
             -1 if any(c.isalnum() or c in "_/=" for c in touching) else 1)
 
