@@ -23,6 +23,17 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(rows: DataFrame, label: str, *order: str) -> DataFrame:
+    """``rows`` staged in ``order``, with ``place``: a long that ascends in it.
+
+    The upper bits of a place are the number of a task, the lower 33 count that task's rows, so
+    ``place >> b`` cuts the rows into runs of at most ``1 << b`` neighbours, however often a value
+    repeats. Nulls come first.
+    """
+    sorted_rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return stage(sorted_rows.withColumn("place", F.monotonically_increasing_id()), label)
+
+
 def lookup(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
     """Inner-join each row with the one ``values`` row of its key, also where one key holds a
     third of the rows.
