@@ -70,7 +70,7 @@ def test_stream_survives_restarts_and_empty_topics(spark, data_dir, tmp_path):
     once = RideWindowJob(spark, f"{tmp_path}/once")
     once.run(topic_glob(os.path.join(data_dir, "sf0.001")))
     assert job.malformed_count() == once.malformed_count() + 3
-    for result in ("tumbling_counts", "session_counts"):
+    for result in ("tumbling_counts", "session_counts", "closed_sessions", "tip_totals"):
         assert sorted(map(tuple, getattr(job, result)().collect())) == sorted(map(tuple, getattr(once, result)().collect()))
 
 

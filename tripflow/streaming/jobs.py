@@ -1,16 +1,18 @@
 """Structured Streaming jobs over the ride topic and the reports built on their sinks.
 
 The window job reads the topic as a stream and handles each micro-batch with
-``foreachBatch``: malformed payloads go to a quarantine, lateness is decided exactly in
-message order (seeded with the largest event time of earlier batches), and every output
-is written to a partition named by the batch id. A retried batch overwrites its own
-partition, so a restart from the checkpoint neither loses nor duplicates sink rows.
-Tumbling windows are written as per-batch partial aggregates, which add up to the final
-windows; sessions, which can merge across batches, are derived from the kept messages.
+``foreachBatch``: malformed payloads go to a quarantine, and lateness is decided exactly in
+message order (seeded with the largest event time of earlier batches). Each result keeps only
+its open windows or sessions as state. A batch merges its rides into them; what no later ride can
+join is closed, written once and never read again by the job. All that a batch writes lies in folders
+named by its id, so a retried batch replaces its own rows and a restart neither loses nor
+repeats any.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +24,11 @@ from tripflow.streaming.messages import ORDER, decode_messages, encode_messages
 from tripflow.streaming.windows import (
     WATERMARK_SECONDS,
     mark_late,
+    merge_sessions,
     session_counts,
     tumbling_counts,
     tumbling_sum,
+    with_closing_message,
     with_event_time,
 )
 
@@ -35,54 +39,82 @@ DECODED_COLUMNS = [
 ]
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+_WINDOWS = "window_start timestamp, PULocationID int, num_trips bigint"
+_TIPS = "window_start timestamp, total_tip double"
+_SESSIONS = "window_start timestamp, window_end timestamp, PULocationID int, num_trips bigint"
+_TABLES = {
+    "quarantine": RAW_MESSAGE_SCHEMA,
+    "messages": "partition_id int, offset_id bigint, PULocationID int, tip_amount double, event_time timestamp, seen_max timestamp, is_late boolean",
+    "progress": "latest timestamp",
+    "open_windows": _WINDOWS, "closed_windows": _WINDOWS,
+    "open_tips": _TIPS, "closed_tips": _TIPS,
+    "open_sessions": _SESSIONS, "closed_sessions": f"{_SESSIONS}, closed_by_partition int, closed_by_offset bigint",
+}
+RESULTS = ("windows", "tips", "sessions")
 
 
 class RideWindowJob:
-    """The windowed ride-stream job writing to sink tables under ``out_dir``."""
+    """The windowed ride-stream job writing the named ``results`` under ``out_dir``.
+
+    A job that is restarted must name the same results.
+    """
 
-    def __init__(self, spark: SparkSession, out_dir: str, delay_seconds: int = 5):
+    def __init__(self, spark: SparkSession, out_dir: str, delay_seconds: int = WATERMARK_SECONDS, results: Sequence[str] = RESULTS):
         self.spark = spark
+        self.out = out_dir
         self.delay = delay_seconds
-        self.checkpoint = f"{out_dir}/checkpoint"
-        self.messages = f"{out_dir}/messages"
-        self.quarantine = f"{out_dir}/quarantine"
-        self.state = f"{out_dir}/state"
-        self.count_sink = f"{out_dir}/sink_pickup_counts"
-        self.tip_sink = f"{out_dir}/sink_tip_totals"
-        self.session_sink = f"{out_dir}/sink_session_counts"
-        self.window_sink = f"{out_dir}/sink_pickup_windows"
-        empty = spark.createDataFrame([], RAW_MESSAGE_SCHEMA)
-        decoded, bad = decode_messages(empty)
-        marked = mark_late(with_event_time(decoded), delay_seconds, None)
-        self._empty = {
-            self.quarantine: bad, self.messages: marked, self.state: marked.select(F.col("event_time").alias("max_event_time")),
-            self.count_sink: tumbling_counts(marked, "5 minutes"), self.tip_sink: tumbling_sum(marked, "tip_amount", "total_tip", "1 hour"),
-        }
-
-    def _read(self, path: str) -> DataFrame:
-        """A table of the job; without rows as long as no batch has written any."""
-        empty = self._empty[path].withColumn("batch_id", F.lit(0)).limit(0)
+        self.results = tuple(results)
+
+    def _read(self, table: str, batch_id: int | None = None) -> DataFrame:
+        """A table of the job, or one batch of it; without rows as long as none has been written."""
+        one = batch_id is not None
+        schema = _TABLES[table] + ("" if one else ", batch_id bigint")
         try:
-            return self.spark.read.schema(empty.schema).parquet(path)
+            return self.spark.read.schema(schema).parquet(f"{self.out}/{table}" + (f"/batch_id={batch_id}" if one else ""))
         except AnalysisException:
-            return empty
+            return self.spark.createDataFrame([], schema)
+
+    def _write(self, rows: DataFrame, table: str, batch_id: int) -> DataFrame:
+        """Write a batch's rows of a table in place of those of an earlier attempt; return them read back."""
+        names = [field.split(" ")[0] for field in _TABLES[table].split(", ")]
+        rows.select(*names).write.mode("overwrite").parquet(f"{self.out}/{table}/batch_id={batch_id}")
+        return self._read(table, batch_id)
 
-    def _prior_max(self, batch_id: int):
-        return self._read(self.state).where(F.col("batch_id") < batch_id).agg(F.max("max_event_time")).first()[0]
+    def _latest(self, batch_id: int):
+        """Largest event time up to and including a batch."""
+        return self._read("progress", batch_id).agg(F.max("latest")).first()[0]
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         decoded, bad = decode_messages(batch)
-        _write_batch(bad, self.quarantine, batch_id)
-        marked = mark_late(with_event_time(decoded), self.delay, self._prior_max(batch_id))
-        _write_batch(marked, self.messages, batch_id)
-        written = self._read(self.messages).where(F.col("batch_id") == batch_id)
-        kept = written.where(~F.col("is_late"))
-        _write_batch(tumbling_counts(kept, "5 minutes"), self.count_sink, batch_id)
-        _write_batch(tumbling_sum(kept, "tip_amount", "total_tip", "1 hour"), self.tip_sink, batch_id)
-        _write_batch(written.agg(F.max("event_time").alias("max_event_time")), self.state, batch_id)
+        self._write(bad, "quarantine", batch_id)
+        before = self._latest(batch_id - 1)
+        marked = self._write(mark_late(with_event_time(decoded), self.delay, before, "seen_max"), "messages", batch_id)
+        latest = F.greatest(F.max("event_time"), F.lit(before).cast("timestamp"))
+        self._write(marked.agg(latest.alias("latest")), "progress", batch_id)
+        latest = self._latest(batch_id)
+        for result in self.results:
+            self._advance(result, marked, batch_id, latest)
+
+    def _advance(self, result: str, marked: DataFrame, batch_id: int, latest) -> None:
+        """Merge a batch's rides into the open rows of a result and move those that are complete to its closed rows."""
+        kept = marked.where(~F.col("is_late"))
+        still_open = self._read(f"open_{result}", batch_id - 1)
+        if result == "windows":
+            rows = tumbling_counts(kept, "5 minutes").unionByName(still_open)
+            rows = rows.groupBy("window_start", "PULocationID").agg(F.sum("num_trips").alias("num_trips"))
+            end = F.col("window_start") + F.expr("interval 5 minutes")
+        elif result == "tips":
+            rows = tumbling_sum(kept, "tip_amount", "total_tip", "1 hour").unionByName(still_open)
+            rows = rows.groupBy("window_start").agg(F.sum("total_tip").alias("total_tip"))
+            end = F.col("window_start") + F.expr("interval 1 hour")
+        else:
+            rows, end = merge_sessions(session_counts(kept).unionByName(still_open)), F.col("window_end")
+        complete = F.coalesce(F.lit(latest).cast("timestamp") > end + F.make_interval(secs=F.lit(self.delay)), F.lit(False))
+        closed = rows.where(complete)
+        if result == "sessions":
+            closed = with_closing_message(closed, marked, self.delay)
+        self._write(closed, f"closed_{result}", batch_id)
+        self._write(rows.where(~complete), f"open_{result}", batch_id)
 
     def run(self, topic_glob: str, files_per_batch: int | None = None) -> None:
         """Process everything available on the topic, then stop (restartable)."""
@@ -91,35 +123,33 @@ class RideWindowJob:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         stream = reader.parquet(topic_glob)
         query = (stream.writeStream.foreachBatch(self.process_batch)
-                 .option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start())
+                 .option("checkpointLocation", f"{self.out}/checkpoint").trigger(availableNow=True).start())
         query.awaitTermination()
-        # Windows and sessions may grow across batches, so these sinks are replaced after each run.
-        self.tumbling_counts().write.mode("overwrite").parquet(self.window_sink)
-        session_counts(self.kept_messages()).write.mode("overwrite").parquet(self.session_sink)
 
-    def kept_messages(self) -> DataFrame:
-        return self._read(self.messages).where(~F.col("is_late"))
+    def _result(self, result: str) -> DataFrame:
+        """Closed rows of all batches and those that the last one left open."""
+        last = self._read("progress").agg(F.max("batch_id")).first()[0]
+        still_open = self._read(f"open_{result}", -1 if last is None else last)
+        return self._read(f"closed_{result}").select(*still_open.columns).unionByName(still_open)
 
     def tumbling_counts(self) -> DataFrame:
-        sink = self._read(self.count_sink)
-        return sink.groupBy("window_start", "PULocationID").agg(F.sum("num_trips").cast("bigint").alias("num_trips"))
-
-    def stored_windows(self) -> DataFrame:
-        """Pickups per zone and window as the last run stored them, one row for each."""
-        return self.spark.read.parquet(self.window_sink)
+        return self._result("windows")
 
     def tip_totals(self) -> DataFrame:
-        sink = self._read(self.tip_sink)
-        return sink.groupBy("window_start").agg(F.sum("total_tip").alias("total_tip"))
+        return self._result("tips")
 
     def session_counts(self) -> DataFrame:
-        return self.spark.read.parquet(self.session_sink)
+        return self._result("sessions")
+
+    def closed_sessions(self) -> DataFrame:
+        """Sessions that no later ride can join, each with the position of the message that closed it."""
+        return self._read("closed_sessions").drop("batch_id")
 
     def late_count(self) -> DataFrame:
-        return self._read(self.messages).agg(F.count_if("is_late").alias("late_messages"))
+        return self._read("messages").agg(F.count_if("is_late").alias("late_messages"))
 
     def malformed_count(self) -> int:
-        return self._read(self.quarantine).count()
+        return self._read("quarantine").count()
 
 
 def topic_glob(root: str) -> str:
@@ -128,9 +158,9 @@ def topic_glob(root: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
-def _run_job(spark: SparkSession, root: str) -> RideWindowJob:
+def _run_job(spark: SparkSession, root: str, result: str) -> RideWindowJob:
     use_utc(spark)
-    job = RideWindowJob(spark, scratch_dir(spark, "ride_stream"))
+    job = RideWindowJob(spark, scratch_dir(spark, "ride_stream"), results=[result])
     job.run(topic_glob(root))
     return job
 
@@ -199,17 +229,22 @@ def late_message_drops(spark: SparkSession, root: str) -> DataFrame:
 
 def pickup_tumbling_counts(spark: SparkSession, root: str) -> DataFrame:
     """Trips per pickup zone in 5-minute windows, from the streaming job's sink."""
-    return _run_job(spark, root).tumbling_counts()
+    return _run_job(spark, root, "windows").tumbling_counts()
 
 
 def pickup_session_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Trips per pickup zone in 5-minute-gap sessions, from the streaming job's kept messages."""
-    return _run_job(spark, root).session_counts()
+    """Trips per pickup zone in 5-minute-gap sessions, from the streaming job's sink."""
+    return _run_job(spark, root, "sessions").session_counts()
+
+
+def closed_session_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Every pickup session once it is complete, with the message that closed it; open ones are left out."""
+    return _run_job(spark, root, "sessions").closed_sessions()
 
 
 def hourly_tip_totals(spark: SparkSession, root: str) -> DataFrame:
     """Tip totals per UTC hour, from the streaming job's sink."""
-    return _run_job(spark, root).tip_totals()
+    return _run_job(spark, root, "tips").tip_totals()
 
 
 def busiest_pickup_windows(spark: SparkSession, root: str, k: int = 3) -> DataFrame:

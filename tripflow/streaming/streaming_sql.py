@@ -108,3 +108,15 @@ SELECT count(*) AS long_trips FROM ({VALID_MESSAGES_SQL}) v WHERE trip_distance
 LATE_MESSAGE_LIST_SQL = f"""
 SELECT partition_id, offset_id, event_time, seen_max AS max_event_time FROM ({_MARKED}) m WHERE is_late
 """
+
+CLOSED_SESSION_FEED_SQL = f"""
+WITH m AS ({_MARKED}),
+placed AS (SELECT *, row_number() OVER (ORDER BY publish_time, partition_id, offset_id) AS place FROM m),
+closing AS (
+  SELECT s.window_start, s.window_end, s.PULocationID, s.num_trips, min(p.place) AS place
+  FROM ({PICKUP_SESSION_COUNTS_SQL}) s JOIN placed p ON p.event_time > s.window_end + INTERVAL 5 SECOND
+  GROUP BY ALL
+)
+SELECT c.window_start, c.window_end, c.PULocationID, c.num_trips, p.partition_id AS closed_by_partition, p.offset_id AS closed_by_offset
+FROM closing c JOIN placed p USING (place)
+"""

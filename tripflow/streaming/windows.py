@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tripflow.functions.time import from_epoch_seconds_floor
 from tripflow.operators.prefix import prefix_max
@@ -24,18 +25,18 @@ def with_event_time(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("event_time", from_epoch_seconds_floor("lpep_pickup_datetime"))
 
 
-def mark_late(decoded: DataFrame, delay_seconds: int = WATERMARK_SECONDS, prior_max=None) -> DataFrame:
+def mark_late(decoded: DataFrame, delay_seconds: int = WATERMARK_SECONDS, prior_max=None, seen: str | None = None) -> DataFrame:
     """Add ``is_late`` to decoded messages carrying ``event_time``.
 
     ``prior_max`` is the largest event time seen before these messages (for example in
-    earlier micro-batches), or None.
+    earlier micro-batches), or None. A column ``seen`` keeps what each message is compared with.
     """
     marked = prefix_max(decoded, "event_time", ORDER, out="_seen_max")
-    seen = F.col("_seen_max")
     if prior_max is not None:
-        seen = F.greatest(seen, F.lit(prior_max).cast("timestamp"))
-    late = F.coalesce(F.col("event_time") < seen - F.make_interval(secs=F.lit(delay_seconds)), F.lit(False))
-    return marked.withColumn("is_late", late).drop("_seen_max")
+        marked = marked.withColumn("_seen_max", F.greatest("_seen_max", F.lit(prior_max).cast("timestamp")))
+    late = F.coalesce(F.col("event_time") < F.col("_seen_max") - F.make_interval(secs=F.lit(delay_seconds)), F.lit(False))
+    marked = marked.withColumn("is_late", late)
+    return marked.withColumnRenamed("_seen_max", seen) if seen else marked.drop("_seen_max")
 
 
 def tumbling_counts(kept: DataFrame, size: str = "5 minutes", key: str = "PULocationID") -> DataFrame:
@@ -56,20 +57,45 @@ def tumbling_sum(kept: DataFrame, value: str, out: str, size: str = "1 hour") ->
 
 def session_counts(kept: DataFrame, key: str = "PULocationID", gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Sessions per key: a gap of more than ``gap_seconds`` between consecutive event
-    times starts a new one. window_start = first event, window_end = last event + gap."""
+    times starts a new one. window_start = first event, window_end = last event + gap.
+
+    Events of one key in a period as long as the gap always share a session, so they are first
+    counted together; a hot key then has one row per period, not per event.
+    """
     rows = kept.where(F.col("event_time").isNotNull())
-    order = ["event_time", "partition_id", "offset_id"]
-    prev = prefix_max(rows, "event_time", order, partition_by=[key], out="_prev")
-    gap = F.timestamp_diff("SECOND", F.col("_prev"), F.col("event_time"))
-    starts = prev.withColumn("_start", F.when(F.col("_prev").isNull() | (gap > gap_seconds), F.col("event_time")))
-    sessions = prefix_max(starts.drop("_prev"), "_start", order, partition_by=[key], inclusive=True, out="_session")
-    return sessions.groupBy(key, "_session").agg(
+    period = F.floor(F.unix_timestamp("event_time") / gap_seconds)
+    pieces = rows.groupBy(key, period.alias("_period")).agg(
         F.min("event_time").alias("window_start"),
-        F.max("event_time").alias("_last"),
+        (F.max("event_time") + F.make_interval(secs=F.lit(gap_seconds))).alias("window_end"),
         F.count(F.lit(1)).alias("num_trips"),
-    ).select(
-        "window_start",
-        (F.col("_last") + F.make_interval(secs=F.lit(gap_seconds))).alias("window_end"),
-        key,
-        "num_trips",
     )
+    return merge_sessions(pieces.drop("_period"), key)
+
+
+def merge_sessions(sessions: DataFrame, key: str = "PULocationID") -> DataFrame:
+    """Join sessions of one key that overlap or touch, such as parts of one from several batches."""
+    order = Window.partitionBy(key).orderBy("window_start", "window_end")
+    reach = F.max("window_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(F.col("window_start") > reach, F.lit(True)).cast("int")
+    numbered = sessions.withColumn("_starts", starts).withColumn("_session", F.sum("_starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(key, "_session").agg(
+        F.min("window_start").alias("window_start"), F.max("window_end").alias("window_end"), F.sum("num_trips").alias("num_trips"),
+    ).select("window_start", "window_end", key, "num_trips")
+
+
+def with_closing_message(closed: DataFrame, messages: DataFrame, delay_seconds: int = WATERMARK_SECONDS) -> DataFrame:
+    """Add the position of the message that closed each session: the first one that carries the largest
+    event time more than the delay past ``window_end``.
+
+    ``messages`` has ``event_time`` and ``seen_max``, the largest event time before it. Messages that raise it
+    cover the time line without overlap; each session's end lies in the rise of exactly one.
+    """
+    def hour(c):
+        return F.date_trunc("hour", c)
+
+    rises = messages.where("event_time > seen_max").select(
+        "seen_max", "event_time", F.col("partition_id").alias("closed_by_partition"), F.col("offset_id").alias("closed_by_offset"),
+        F.explode(F.sequence(hour("seen_max"), hour("event_time"), F.expr("interval 1 hour"))).alias("_hour"))
+    due = closed.withColumn("_due", F.col("window_end") + F.make_interval(secs=F.lit(delay_seconds))).withColumn("_hour", hour("_due"))
+    found = due.join(rises, "_hour").where("seen_max <= _due and _due < event_time")
+    return found.select(*closed.columns, "closed_by_partition", "closed_by_offset")
