@@ -1,5 +1,6 @@
 """Laws of the jobs that keep tables up to date: merges, loads, layouts, streams and explanations."""
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -151,3 +152,43 @@ def test_surplus_values_are_ignored_and_unfit_ones_fail(spark, tmp_path):
     assert sorted((r.n or 0, str(r.day), r.filename) for r in got) == [(0, "2020-01-03", "a_1.csv"), (1, "2020-01-02", "a_1.csv")]
     with pytest.raises(Exception, match="does not fit n"):
         read_csv_typed(spark, f"{tmp_path}/b_1.csv", "n int, day date", strict=False).collect()
+
+
+def test_screening_never_misses_a_loaded_trip(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    trips = spark.read.parquet(f"{folder}/yellow_tripdata.parquet").select("filename", loads.yellow_row_id().alias("id")).collect()
+    files, earlier, want = {}, set(), {}
+    for r in trips:
+        files.setdefault(r.filename, []).append(r.id)
+    for name in sorted(files):
+        want[name] = (len(files[name]), sum(i in earlier for i in files[name]))
+        earlier |= set(files[name])
+    got = loads.seen_trip_screening(spark, folder).collect()
+    assert {r.filename: (r.row_count, r.seen_count) for r in got} == want and sum(r.seen_count for r in got) > 0
+    assert all(r.seen_count <= r.possibly_seen_count <= r.seen_count + max(5, r.row_count / 100) for r in got)
+
+
+def test_screened_inserts_add_what_plain_ones_add(spark):
+    schema = "k string, v int, day date"
+    day = [dt.date(2020, 1, d) for d in range(1, 6)]
+    batches = [[(f"{i % 5}-{i}", load, day[i % 5]) for i in range(load * 300, load * 300 + 500)] * (load + 1) for load in range(3)]
+    batches += [[("none", 3, None)], [("none", 4, None), ("0-0", 4, day[0]), (None, 4, day[1])], batches[0], []]
+    db = run_database(spark, "screened")
+    for name in ("screened", "plain"):
+        replace_table(spark.createDataFrame([], schema), f"{db}.{name}", ["day"])
+    for number, rows in enumerate(batches):
+        batch = spark.createDataFrame(rows, schema)
+        added = incremental.insert_screened(batch, f"{db}.screened", "k", "day", str(number)).count()
+        assert added == incremental.insert_new(batch, f"{db}.plain", "k").count()
+    got, want = (sorted(map(tuple, spark.table(f"{db}.{name}").collect()), key=repr) for name in ("screened", "plain"))
+    assert got == want
+
+
+def test_rewritten_partitions_keep_few_files(spark):
+    table = f"{run_database(spark, 'files')}.t"
+    rows = spark.range(4000).select("id", (F.col("id") % 4).alias("part"), F.lit(0).alias("v"))
+    replace_table(rows, table, ["part"])
+    for change in range(1, 4):
+        incremental.upsert(rows.where(F.col("id") % 7 == change).withColumn("v", F.lit(change)), table, ["id"], ["part"])
+    files = spark.table(table).select("part", F.input_file_name().alias("file")).distinct().count()
+    assert files <= 4 + spark.range(1).rdd.ctx.defaultParallelism and spark.table(table).count() == 4000

@@ -15,9 +15,10 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.operators.key_filter import filter_schema, key_filters, possibly_seen
 from tripflow.operators.layout import clustered
 from tripflow.operators.relational import has_at_most
-from tripflow.operators.tables import append_rows, insert_overwrite
+from tripflow.operators.tables import append_rows, create_like, insert_overwrite
 from tripflow.session import freeze
 
 
@@ -63,7 +64,7 @@ def _rewrite(spark: SparkSession, table: str, touched: Sequence[dict], new_conte
     filled = {tuple(r[c] for c in partition_cols) for r in _partition_rows(frozen, partition_cols)}
     emptied = [r for r in touched if tuple(r[c] for c in partition_cols) not in filled]
     if filled:
-        insert_overwrite(frozen, table, dynamic=True)
+        insert_overwrite(clustered(frozen, partition_cols), table, dynamic=True)
     drop_partitions(spark, table, emptied)
 
 
@@ -81,6 +82,30 @@ def insert_new(batch: DataFrame, table: str, key: Sequence[str] | str) -> DataFr
     return fresh
 
 
+def insert_screened(batch: DataFrame, table: str, key: str, partition_col: str, load: str) -> DataFrame:
+    """``insert_new`` for a partitioned table whose ``key`` determines the partition.
+
+    Filters of all keys ever inserted lie beside the table, in ``<table>_keys``. Only batch rows that they
+    cannot rule out are looked up, and only in those rows' partitions; a batch of new rows reads none.
+    ``load`` names the load whose filters are added. Returns the inserted rows.
+    """
+    spark, stored = batch.sparkSession, f"{table}_keys"
+    create_like(spark.createDataFrame([], filter_schema(spark.table(table).schema[partition_col].dataType.simpleString())), stored)
+    fresh = rows = freeze(batch)
+    ids = rows.select(F.lit(load).alias("load"), F.col(partition_col).alias("scope"), F.col(key).alias("key")).distinct()
+    possible = freeze(possibly_seen(ids, spark.table(stored)))
+    hit = [{partition_col: r["scope"]} for r in _partition_rows(possible, ["scope"])]
+    if hit:
+        keys = spark.table(table).where(_in_partitions(hit)).select(key)
+        seen = keys.join(possible.select(F.col("key").alias(key)), key, "left_semi").distinct()
+        fresh = freeze(rows.join(seen, key, "left_anti"))
+    # Filters go first: after a failure in between they hold keys that are not there, which costs a lookup but no row.
+    added = fresh.select(F.lit(load).alias("load"), F.col(partition_col).alias("scope"), F.col(key).alias("key")).distinct()
+    append_rows(key_filters(added), stored)
+    append_rows(fresh, table)
+    return fresh
+
+
 def upsert(batch: DataFrame, table: str, key: Sequence[str], partition_cols: Sequence[str], keys_move: bool = True) -> None:
     """Replace target rows whose key occurs in the batch and insert the other batch rows.
 
