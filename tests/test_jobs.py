@@ -1,6 +1,7 @@
 """Laws of the jobs that keep tables up to date: merges, loads, layouts, streams and explanations."""
 
 import datetime as dt
+import json
 import os
 from collections import Counter
 
@@ -12,6 +13,7 @@ from tripflow.operators import incremental
 from tripflow.operators.layout import clustered
 from tripflow.operators.tables import replace_table, run_database
 from tripflow.plans import loads, star, star_build
+from tripflow.sources import paged_api
 from tripflow.sources.files import external_csv_table, read_csv_typed, read_periods
 from tripflow.streaming.jobs import RAW_MESSAGE_SCHEMA, RideWindowJob, topic_glob
 
@@ -192,3 +194,16 @@ def test_rewritten_partitions_keep_few_files(spark):
         incremental.upsert(rows.where(F.col("id") % 7 == change).withColumn("v", F.lit(change)), table, ["id"], ["part"])
     files = spark.table(table).select("part", F.input_file_name().alias("file")).distinct().count()
     assert files <= 4 + spark.range(1).rdd.ctx.defaultParallelism and spark.table(table).count() == 4000
+
+
+def test_paged_api_ends_at_the_first_empty_page(spark, tmp_path):
+    def serve(counts):
+        for page, records in counts.items():
+            (tmp_path / f"{page}.json").write_text(json.dumps([{"vendor_name": f"{page}-{i}", "Tip_Amt": 1.5} for i in range(records)]))
+        return paged_api.ingest_new_records(spark, f"file://{tmp_path}/{{page}}.json", table, wave=2)
+
+    table = f"{run_database(spark, 'pages')}.rides"
+    assert serve({1: 3, 2: 3, 3: 3, 4: 3, 5: 1, 6: 0, 7: 2}).count() == 13
+    assert serve({5: 3}).select("run", "page_number", "record_index", "vendor_name").collect() == [(2, 5, 1, "5-1"), (2, 5, 2, "5-2")]
+    assert serve({}).count() == 0
+    assert serve({6: 1}).count() == 3 and spark.table(table).select("vendor_name").distinct().count() == 18
