@@ -12,7 +12,7 @@ from tripflow.ml import tips
 from tripflow.operators import incremental
 from tripflow.operators.layout import clustered
 from tripflow.operators.tables import replace_table, run_database
-from tripflow.plans import loads, star, star_build
+from tripflow.plans import analytics, loads, maintenance, star, star_build
 from tripflow.sources import paged_api
 from tripflow.sources.files import external_csv_table, read_csv_typed, read_periods
 from tripflow.streaming.jobs import RAW_MESSAGE_SCHEMA, RideWindowJob, topic_glob
@@ -207,3 +207,27 @@ def test_paged_api_ends_at_the_first_empty_page(spark, tmp_path):
     assert serve({5: 3}).select("run", "page_number", "record_index", "vendor_name").collect() == [(2, 5, 1, "5-1"), (2, 5, 2, "5-2")]
     assert serve({}).count() == 0
     assert serve({6: 1}).count() == 3 and spark.table(table).select("vendor_name").distinct().count() == 18
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_filters_on_either_zone_skip_files(spark, data_dir, folder):
+    trips = spark.read.parquet(os.path.join(data_dir, folder, "yellow_tripdata.parquet"))
+    got = maintenance.two_key_clustered_trips(spark, os.path.join(data_dir, folder)).collect()
+    for role, column in (("pickup", "PULocationID"), ("dropoff", "DOLocationID")):
+        rows = [r for r in got if r.role == role]
+        assert {r.zone_id: r.trip_count for r in rows} == {r[column]: r["count"] for r in trips.groupBy(column).count().collect()}
+        assert all(1 <= r.files_to_read <= r.file_count and r.file_count >= 16 for r in rows)
+        assert sum(r.files_to_read for r in rows) <= 0.6 * sum(r.file_count for r in rows)
+
+
+def test_trailing_counts_match_the_trips(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    days = {}
+    for r in spark.read.parquet(f"{folder}/yellow_tripdata.parquet").select("tpep_pickup_datetime", "PULocationID", "DOLocationID").collect():
+        days.setdefault(r[0].date(), []).append((r[1], r[2]))
+    got = analytics.trailing_route_counts(spark, folder).collect()
+    assert {r.pickup_date: r.trip_count for r in got} == {day: len(trips) for day, trips in days.items()}
+    for r in got:
+        routes = {t for day, trips in days.items() if 0 <= (r.pickup_date - day).days < 28 for t in trips}
+        assert r.pickup_zones == len({zone for zone, _ in routes})
+        assert abs(r.approx_routes - len(routes)) <= (5 if len(routes) < 100 else len(routes) / 10)

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Bits of each key's rank that the order over several keys interleaves.
+_CURVE_BITS = 6
+
 
 def day_column(ts: str) -> Column:
     return F.to_date(F.col(ts))
@@ -22,6 +25,37 @@ def clustered(df: DataFrame, partition_cols: Sequence[str], cluster_by: Sequence
     return df.repartitionByRange(*keys, F.xxhash64(*df.columns)).sortWithinPartitions(*keys)
 
 
+def curve_place(df: DataFrame, keys: Sequence[Column], bits: int = _CURVE_BITS) -> Column:
+    """A row's place on a curve that fills the space of several integer keys (the Z-order curve).
+
+    Each key counts by its quantile among the rows, so a skewed key is cut as evenly as any other; the
+    bits of the quantiles are interleaved. A stretch of the curve then covers a small range of every key.
+    """
+    shares = [i / (1 << bits) for i in range(1, 1 << bits)]
+    cuts = df.agg(*[F.percentile_approx(k, shares, 10_000) for k in keys]).first()
+    place = F.lit(0).cast("bigint")
+    for number, (key, bounds) in enumerate(zip(keys, cuts)):
+        # Equal bounds belong to one frequent value, which then takes all of their quantiles.
+        rank = F.size(F.filter(F.lit(sorted(bounds or [])).cast("array<bigint>"), lambda b: b < key))
+        for bit in range(bits):
+            place += F.shiftleft(F.shiftright(rank, bit).bitwiseAND(1).cast("bigint"), bit * len(keys) + number)
+    return place
+
+
+def write_curve_clustered(df: DataFrame, path: str, keys: Sequence[Column], files: int) -> DataFrame:
+    """Write ``df`` as ``files`` files in which a filter on any one of the keys can skip most; return it read back."""
+    placed = df.withColumn("_place", curve_place(df, keys))
+    placed = placed.repartitionByRange(files, "_place", F.xxhash64(*df.columns)).sortWithinPartitions("_place")
+    placed.drop("_place").write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def files_to_read(table: DataFrame, key: Column) -> DataFrame:
+    """``value`` and ``files``: how many files have a range of the integer ``key`` that includes each value in them."""
+    ranges = table.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.min(key).alias("low"), F.max(key).alias("high"))
+    return ranges.select(F.explode(F.sequence("low", "high")).alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("files"))
+
+
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], cluster_by: Sequence[str] = (),
                       mode: str = "overwrite") -> DataFrame:
     """Write a partitioned (and optionally clustered) Parquet dataset; return it read back."""

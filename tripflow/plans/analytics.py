@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tripflow.functions.time import duration_hours, file_period
 from tripflow.operators.layout import rows_per_partition, with_day, write_partitioned
 from tripflow.operators.relational import filter_days, lookup_join, small_side, top_k
+from tripflow.operators.summaries import daily_summaries, numbered_values, trailing_counts
+from tripflow.operators.tables import replace_table, run_database
 from tripflow.plans import star
 from tripflow.session import read_table, scratch_dir, use_utc
 
@@ -160,6 +162,17 @@ def rows_per_file_period(spark: SparkSession, root: str) -> DataFrame:
     return out.groupBy("service", "period").agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def trailing_route_counts(spark: SparkSession, root: str, days: int = 28) -> DataFrame:
+    """Pickup zones (exact) and routes (estimated) used in the four weeks up to each day, from stored daily summaries."""
+    trips = _t(spark, root, "yellow_tripdata").select(
+        F.to_date("tpep_pickup_datetime").alias("pickup_date"), "PULocationID", F.to_json(F.array("PULocationID", "DOLocationID")).alias("route"))
+    db = run_database(spark, "routes")
+    zones = replace_table(numbered_values(trips, "PULocationID"), f"{db}.pickup_zones")
+    stored = replace_table(daily_summaries(trips, "pickup_date", "PULocationID", zones, "route"), f"{db}.daily_routes")
+    return trailing_counts(stored, "pickup_date", days).select(
+        "pickup_date", F.col("row_count").alias("trip_count"), F.col("exact_count").alias("pickup_zones"), F.col("approx_count").alias("approx_routes"))
+
+
 def day_partitioned_yellow(spark: SparkSession, root: str, cluster_by: tuple[str, ...] = ()) -> DataFrame:
     """Raw yellow trips written partitioned by pickup day (optionally clustered), read back."""
     df = with_day(_t(spark, root, "yellow_tripdata"), "tpep_pickup_datetime", "pickup_date")

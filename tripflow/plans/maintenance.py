@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.casts import strict_int, to_decimal
 from tripflow.functions.time import file_period, month_start
 from tripflow.operators import incremental as inc
-from tripflow.operators.layout import GRAINS, clustered, grain_value, rows_per_partition, write_partitioned
+from tripflow.operators.layout import GRAINS, clustered, files_to_read, grain_value, rows_per_partition, write_curve_clustered, write_partitioned
 from tripflow.operators.relational import first_per_key, total_order
 from tripflow.operators.tables import create_like, replace_table, run_database
 from tripflow.plans import star
@@ -164,6 +164,26 @@ def expire_trip_partitions(spark: SparkSession, root: str, cutoff: str = "2020-0
     return rows_per_partition(spark.table(table), "pickup_date")
 
 
+def two_key_clustered_trips(spark: SparkSession, root: str, file_rows: int = 1_000_000) -> DataFrame:
+    """Yellow trips laid out for filters on either zone, and the files that each zone's trips need.
+
+    Files hold about ``file_rows`` rows; a small table is still cut into 16.
+    """
+    use_utc(spark)
+    trips = read_table(spark, root, "yellow_tripdata")
+    files = max(16, trips.count() // file_rows + 1)
+    zones = {"pickup": "PULocationID", "dropoff": "DOLocationID"}
+    table = write_curve_clustered(trips, scratch_dir(spark, "trips_by_zones"), [F.col(c).try_cast("int") for c in zones.values()], files)
+    total = table.select("_metadata.file_path").distinct().count()
+    reports = []
+    for role, column in zones.items():
+        counts = table.groupBy(F.col(column).alias("zone_id")).agg(F.count(F.lit(1)).alias("trip_count"))
+        needed = files_to_read(table, F.col(column).try_cast("int"))
+        reports.append(counts.join(needed, F.col("zone_id").try_cast("int") == F.col("value")).select(
+            F.lit(role).alias("role"), "zone_id", "trip_count", F.lit(total).cast("bigint").alias("file_count"), F.col("files").alias("files_to_read")))
+    return reports[0].unionByName(reports[1])
+
+
 def truncate_and_reload(spark: SparkSession, root: str, months: tuple[str, ...] = ("2019-01", "2019-02")) -> DataFrame:
     """Empty a staging table (definition and column order kept) and reload it, month by month."""
     use_utc(spark)
