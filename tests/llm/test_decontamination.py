@@ -69,3 +69,13 @@ def test_longest_overlap_counts():
     item = np.arange(15)
     assert decontamination.best_overlap(np.where((item == 6) | (item == 7), -1, item), item, 0) == (15, 13)
     assert decontamination.best_overlap(item + 20, item, 0) == (0, 0)
+
+
+def test_overlaps_are_reported_in_full_length(spark):
+    rng = random.Random(14)
+    items = {n: [f"w{n}x{rng.randrange(10**6)}" for _ in range(n)] for n in (10, 40, 299, 900, 3000)}
+    rows = [(n, " ".join([*["before"] * 500, *words, *["after"] * 700])) for n, words in items.items()]
+    rows += [(5000, " ".join([*items[900][100:850], "other", *items[3000]]))]
+    benchmark = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): (r.overlap_words, r.same_words) for r in decontamination.leaks(documents(spark, rows), benchmark).collect()}
+    assert got == {(n, n): (n, n) for n in items} | {(5000, 900): (750, 750), (5000, 3000): (3000, 3000)}

@@ -24,8 +24,8 @@ MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 2, 4, 5, 6), (0, 1, 2, 5, 7, 8), (0, 1, 3, 6
 MIN_WORDS = 10
 MIN_SAME = 0.8
 
-_REACH = 100
-_BITS = 24
+# Bits of the table that rules windows out, as a power of two: at least, at most, and for each seed.
+_BITS, _MOST_BITS, _SEED_BITS = 24, 27, 4
 _FACTORS = np.array([0x9E3779B97F4A7C15 * (2 * i + 3) % 2**64 | 1 for i in range(6)], np.uint64)
 _WORD = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
@@ -47,9 +47,9 @@ def seeds(words: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
             yield total ^ total >> np.uint64(31), number
 
 
-def _bits(seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    low = np.uint64((1 << _BITS) - 1)
-    return seed & low, seed >> np.uint64(_BITS) & low
+def _bits(seed: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    low = np.uint64((1 << size) - 1)
+    return seed & low, seed >> np.uint64(size) & low
 
 
 def _benchmark_seeds(items: DataFrame) -> DataFrame:
@@ -64,20 +64,26 @@ def _benchmark_seeds(items: DataFrame) -> DataFrame:
     return items.mapInArrow(batches, "seed long, item_id long, item_at int")
 
 
-def _bit_table(seed_rows: DataFrame) -> np.ndarray:
-    """Two bits of every benchmark seed; its size is fixed, whatever the benchmark's."""
-    low = (1 << _BITS) - 1
-    bits = F.explode(F.array(F.col("seed").bitwiseAND(low), F.shiftrightunsigned("seed", _BITS).bitwiseAND(low)))
+def _bit_table(seed_rows: DataFrame, count: int) -> np.ndarray:
+    """Two bits of every benchmark seed. The table grows with the seeds up to 16 MB; a larger benchmark only
+    lets more windows pass to the join."""
+    size = min(_MOST_BITS, max(_BITS, count.bit_length() + _SEED_BITS))
+    low = (1 << size) - 1
+    bits = F.explode(F.array(F.col("seed").bitwiseAND(low), F.shiftrightunsigned("seed", size).bitwiseAND(low)))
     cells = seed_rows.select(bits.alias("bit")).groupBy(F.shiftright("bit", 5).alias("cell")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(bit & 31 as int))")).alias("bits"))
-    table = np.zeros(1 << _BITS - 5, np.uint64)
-    for row in cells.collect():
-        table[row.cell] = row.bits
+    table = np.zeros(1 << size - 5, np.uint64)
+    found = cells.toArrow()
+    table[found["cell"].to_numpy()] = found["bits"].to_numpy()
     return np.unpackbits(table.astype("<u4").view(np.uint8), bitorder="little").astype(bool)
 
 
-def _regions(docs: DataFrame, table: np.ndarray) -> DataFrame:
-    """Stretches of documents around windows that may occur in the benchmark."""
+def _regions(docs: DataFrame, table: np.ndarray, reach: int) -> DataFrame:
+    """Stretches of documents around windows that may occur in the benchmark.
+
+    They go ``reach`` words beyond each window, so that the longest benchmark text fits in.
+    """
+    size = len(table).bit_length() - 1
     shared = docs.sparkSession.sparkContext.broadcast(np.packbits(table))
     schema = "doc_id long, words array<long>, hits array<struct<seed: long, at: int>>"
 
@@ -89,7 +95,7 @@ def _regions(docs: DataFrame, table: np.ndarray) -> DataFrame:
                 words = word_hashes(text.as_py())
                 found = []
                 for seed, _ in seeds(words):
-                    first, second = _bits(seed)
+                    first, second = _bits(seed, size)
                     at = np.flatnonzero(known[first])
                     at = at[known[second[at]]]
                     found += zip(at.tolist(), seed[at].view(np.int64).tolist())
@@ -97,10 +103,10 @@ def _regions(docs: DataFrame, table: np.ndarray) -> DataFrame:
                 while found:
                     # One stretch covers all hits that lie within its reach.
                     start = found[0][0]
-                    here = [x for x in found if x[0] <= start + _REACH]
+                    here = [x for x in found if x[0] <= start + reach]
                     found = found[len(here):]
-                    left = max(0, start - _REACH)
-                    out.append({"doc_id": doc.as_py(), "words": words[left:here[-1][0] + _REACH].view(np.int64),
+                    left = max(0, start - reach)
+                    out.append({"doc_id": doc.as_py(), "words": words[left:here[-1][0] + reach].view(np.int64),
                                 "hits": [{"seed": s, "at": a - left} for a, s in here]})
             if out:
                 kind = pa.struct([("doc_id", pa.int64()), ("words", pa.list_(pa.int64())),
@@ -141,7 +147,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     items = benchmark.where("item_id is not null").select(F.col("item_id").cast("long"), "text")
     seed_rows = tables.stage(_benchmark_seeds(items).distinct(), "benchmark-seeds")
-    regions = _regions(docs, _bit_table(seed_rows)).withColumn("region", F.monotonically_increasing_id())
+    count, last = seed_rows.agg(F.count(F.lit(1)), F.max("item_at")).first()
+    reach = (last or 0) + len(MASKS[0])
+    regions = _regions(docs, _bit_table(seed_rows, count), reach).withColumn("region", F.monotonically_increasing_id())
     regions = tables.stage(regions, "benchmark-hits")
     hits = tables.stage(regions.select("region", F.inline("hits")), "benchmark-hits")
     places = seed_rows.groupBy("seed").agg(F.collect_set(F.struct("item_id", "item_at")).alias("places"))
