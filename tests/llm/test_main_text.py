@@ -71,3 +71,29 @@ def test_article_outweighs_the_name_of_its_wrapper():
     comments = "<article><p>First! Great article.</p></article>" * 9
     assert main_text.main_text(f'<article><p>{STORY}</article><div class="comments">{comments}</div>') == STORY
     assert main_text.main_text(f'<div class="comments">{comments}</div><article><p>{STORY}</article>') == STORY
+
+
+def test_forms_around_the_page_are_layout():
+    for tag in ("form", "fieldset"):
+        assert main_text.main_text(f"<body><{tag}><article><p>{STORY}</article></{tag}></body>") == STORY
+        assert main_text.main_text(f"<body><{tag} id=aspnet><nav><a href=/>Home</a></nav><div><p>{STORY}<p>{STORY}</div></{tag}>") == f"{STORY}\n{STORY}"
+        assert main_text.main_text(f"<article><p>{STORY}<{tag}><p>Sign here.</{tag}></article><{tag}><p>{STORY} Not this.</{tag}>") == STORY
+
+
+def test_comments_and_adverts_by_any_name_stay_out():
+    for name in ("user-comments", "comments-container", "left-sidebar", "ad-container", "ad-slot", "newsletter-signup-wrapper", "userComments"):
+        assert main_text.main_text(f'<article><p>{STORY}<div class="{name}"><p>Not this.</div></article>') == STORY, name
+        assert main_text.main_text(f'<article><p>{STORY}</article><div class="{name}"><p>{STORY} Not this.</div>') == STORY, name
+    comment = f"<article><p>{STORY} {STORY}</article>"
+    assert main_text.main_text(f'<article><p>{STORY}<section class="comments">{comment}</section></article>') == STORY
+    for name in ("social-science", "content-with-sidebar", "header-image", "sidebar-layout"):
+        assert main_text.main_text(f'<div class="{name}"><p>{STORY}</div>') == STORY, name
+
+
+def test_texts_of_a_table(spark, tmp_path):
+    rows = [(1, "u", PAGE), (1, "u", PAGE), (2, None, None), (None, "v", f"<p>{STORY}")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "'clash' as text", "1 as n_chars")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    text = main_text.main_text(PAGE)
+    got = sorted(map(tuple, main_text.page_texts(spark, str(tmp_path)).collect()), key=repr)
+    assert got == sorted([(1, "u", text, len(text))] * 2 + [(2, None, "", 0), (None, "v", STORY, len(STORY))], key=repr)

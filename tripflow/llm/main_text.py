@@ -32,14 +32,19 @@ _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img i
 _CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"),
            "option": ("option",)}
 
-_OUTSIDE_TAGS = frozenset("nav header footer aside form button menu dialog fieldset".split())
+_OUTSIDE_TAGS = frozenset("nav header footer aside button menu dialog".split())
+# These count like outside names: some pages lie in a form as a whole.
+_FORM_TAGS = frozenset(("form", "fieldset"))
 _OUTSIDE_NAMES = frozenset("""ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments
 consent contentinfo cookie cookies disqus footer form header masthead menu modal nav navbar navigation newsletter notice pagination
 popup promo promoted related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe
 toolbar widget""".split())
-# Words that may stand beside an outside name: "site-footer" is a footer, "with-sidebar" no sidebar.
-_PART_NAMES = frozenset("""area article bar block bottom box buttons entry global links list main page post posts primary section
-site top""".split())
+# Words that may follow an outside name: "ad-slot" is an advert, "social-science" is not about sharing.
+_PART_NAMES = frozenset("""area article bar block body bottom box buttons center column container content element entry holder inner item
+items left link links list main outer page panel post posts primary region results right row section site slot text thread title top unit
+widget wrap wrapper zone""".split())
+# Words that make a name speak of the page's layout: "with-sidebar" is no sidebar.
+_LAYOUT_NAMES = frozenset("disabled enabled has have hide is layout no non not show template theme with without".split())
 _INSIDE_TAGS = frozenset(("article", "main"))
 _INSIDE_NAMES = frozenset("article articlebody content entry main post story".split())
 _LEAF = re.compile("p|h[1-6]")
@@ -56,6 +61,7 @@ class Block:
     outside: bool
     heading: bool
     article: int = 0
+    form: bool = False
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
@@ -71,6 +77,19 @@ class _Element:
     named: bool = False
     # The outermost article or main element under such an element.
     article: int = 0
+    # Only forms put it outside by name.
+    forms: bool = False
+    in_article: bool = False
+
+
+def _names_outside(name: str) -> bool | None:
+    """Whether a class or id names a part outside the article; None if it holds no such word."""
+    words = re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", name).lower())
+    if not _OUTSIDE_NAMES.intersection(words):
+        return None
+    while words[-1] in _PART_NAMES and words[-1] not in _OUTSIDE_NAMES:
+        words.pop()
+    return words[-1] in _OUTSIDE_NAMES and not _LAYOUT_NAMES.intersection(words)
 
 
 def _marks(tag: str, attributes: str) -> tuple[bool, bool, bool]:
@@ -83,11 +102,9 @@ def _marks(tag: str, attributes: str) -> tuple[bool, bool, bool]:
     hidden = "hidden" in values or values.get("aria-hidden", "").lower() == "true" or bool(_UNSEEN.search(values.get("style", "")))
     inside = named = False
     for name in " ".join(values.get(k, "") for k in _NAMING).split():
-        words = set(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", name).lower()))
-        if words & _OUTSIDE_NAMES:
-            named |= words <= _OUTSIDE_NAMES | _PART_NAMES
-        else:
-            inside |= bool(words & _INSIDE_NAMES)
+        outside = _names_outside(name)
+        named |= outside is True
+        inside |= outside is None and not _INSIDE_NAMES.isdisjoint(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", name).lower()))
     outside = hidden or tag in _OUTSIDE_TAGS
     marked = tag in _INSIDE_TAGS
     return marked or inside and not named and not outside, outside, named and not marked
@@ -97,8 +114,12 @@ def _settle(found: list[Block]) -> None:
     """Decide about articles under elements that are outside by name.
 
     Such an article is a comment or a teaser if the page has a longer one elsewhere; otherwise it is
-    the article of the page, and the name only says how the page is laid out.
+    the article of the page, and the name only says how the page is laid out. A form is the page itself
+    if there is nothing else beside it.
     """
+    if all(block.outside or not block.text for block in found):
+        for block in found:
+            block.outside &= not block.form
     sizes = Counter()
     for block in found:
         if block.inside and not block.outside:
@@ -122,7 +143,8 @@ def blocks(page: str) -> list[Block]:
             parent = next(e for e in reversed(stack) if e.tag not in _INLINE and not _LEAF.fullmatch(e.tag))
             inner = stack[-1]
             outside = inner.outside or inner.named and not inner.article
-            current = Block(parent.number, inner.inside, outside, re.fullmatch("h[1-6]", holder.tag) is not None, inner.article)
+            current = Block(parent.number, inner.inside, outside, re.fullmatch("h[1-6]", holder.tag) is not None, inner.article,
+                            inner.forms and not inner.outside)
             out.append(current)
         current.parts.append(text)
         current.linked += len(text) if links else 0
@@ -169,9 +191,12 @@ def blocks(page: str) -> list[Block]:
             above = stack[-1]
             on, off, named = _marks(tag, attributes)
             article = above.article or (number if above.named and tag in _INSIDE_TAGS else 0)
-            # Names inside such an article count as they do elsewhere.
-            off |= named and article > 0
-            stack.append(_Element(tag, number, above.inside or on, above.outside or off, above.named or named, article))
+            form = tag in _FORM_TAGS and not named
+            # Inside an article, such a part is never the page's layout.
+            off |= (named or form) and (article > 0 or above.in_article)
+            forms = (above.forms or not above.named) and (form or above.forms and not named)
+            stack.append(_Element(tag, number, above.inside or on, above.outside or off, above.named or named or form, article, forms,
+                                  above.in_article or tag == "article"))
             links += tag == "a"
     add(page[at:])
     for block in out:
