@@ -43,3 +43,18 @@ def test_nothing_to_learn_from(spark):
     only = ngram_scoring.score(docs).first()
     assert (only.n_tokens, only.n_known, only.train_tokens, only.base_score) == (3, 0, 0, 0.0)
     assert ngram_scoring.score(docs.limit(0)).count() == 0
+
+
+def test_scores_change_smoothly_with_the_training_texts(spark):
+    found = []
+    for n in (1000, 1080):
+        docs = documents(spark, [(i, "one two") for i in range(n)]).select("doc_id", "text", F.lit(True).alias("learned"), (F.col("doc_id") % 10 == 1).alias("deleted"))
+        found.append(ngram_scoring.score(docs).first().score)
+    assert found[0] == pytest.approx(found[1], abs=0.01) and found[0] > -0.1
+
+
+def test_untrained_buckets_follow_the_nearest_one():
+    after, alone, n = np.array([0.9, 0.1, 0.0]), np.array([0.01, 0.2, 0.3]), np.array([700.0, 200.0, 100.0])
+    weights = ngram_scoring.learn_weights(np.array([3, 6, 6]), after, alone, 1e-3, n)
+    assert np.allclose(weights.sum(axis=1), 1)
+    assert (weights[:5] == weights[3]).all() and (weights[5:] == weights[6]).all() and (weights[3] != weights[6]).any()

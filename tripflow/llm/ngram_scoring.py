@@ -162,7 +162,11 @@ def _level(share: np.ndarray) -> np.ndarray:
 
 
 def learn_weights(buckets: np.ndarray, after: np.ndarray, alone: np.ndarray, uniform: float, counts: np.ndarray) -> np.ndarray:
-    """Mixture weights of each context bucket by expectation-maximisation on left-out tokens."""
+    """Mixture weights of each context bucket by expectation-maximisation on left-out tokens.
+
+    A bucket without such tokens takes the weights of the nearest one with them: with all texts counted,
+    a context can be more frequent than any was in training.
+    """
     weights = np.full((_BUCKETS, 3), 1 / 3)
     for bucket in np.unique(buckets):
         here = buckets == bucket
@@ -172,6 +176,9 @@ def learn_weights(buckets: np.ndarray, after: np.ndarray, alone: np.ndarray, uni
             share *= (counts[here] / share.sum(axis=1))[:, None]
             # One token for each estimate keeps a rare one possible.
             weights[bucket] = (share.sum(axis=0) + 1) / (counts[here].sum() + 3)
+    trained = np.unique(buckets)
+    if len(trained):
+        weights = weights[trained[np.abs(np.arange(_BUCKETS)[:, None] - trained).argmin(axis=1)]]
     return weights
 
 
@@ -209,6 +216,8 @@ def score(docs: DataFrame) -> DataFrame:
                      "bucket long, after long, alone long, n long").groupBy("bucket", "after", "alone").agg(F.sum("n").alias("n")).toPandas()
     back = {c: np.where(cells[c] > _UNSEEN, 2.0 ** (cells[c] / _STEPS), 0.0) for c in ("after", "alone")}
     weights = learn_weights(cells["bucket"].to_numpy(int), back["after"], back["alone"], 1 / (distinct + 1), cells["n"].to_numpy(float))
+    # Nothing is known to follow a context that was never seen, so there the other estimates share the weight.
+    weights[0] *= (0, 1, 1) / weights[0, 1:].sum()
 
     def scores(texts: pa.Table, counts: pa.Table) -> pa.Table:
         block, learned = Block(texts["text"]), _looked_up(counts, "learned")
