@@ -1,4 +1,4 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,8 +66,10 @@ def test_large_quotas_and_many_shards(spark):
     assert spread == pytest.approx(25_000_000 * 0.6 * 0.4, rel=0.25)
 
 
-def test_mixed_texts(spark):
-    docs = documents(spark, [(1, "a b c d"), (1, "a b c d"), (None, "e\tf"), (3, None)])
+def test_mixed_texts_stay_whole(spark):
+    texts = {i: f"a\tb {i}  " + "c " * (i % 40) for i in range(300)}
+    docs = documents(spark, [*texts.items(), (1, texts[1]), (None, "e\tf"), (400, None)], words="clash", license="by").withColumn("source", F.col("doc_id") % 3)
     rows = source_mixing.mix_corpus(spark, docs, "").collect()
-    assert sum(r.words for r in rows) == 15 and all(len(r.text.split()) == r.words for r in rows)
+    assert all(r.text == texts.get(r.doc_id, "e\tf") and len(r.text.split()) == r.words and (r.lang, r.license) == ("en", "by") for r in rows)
+    assert {r.source for r in rows} == {0, 1, 2, None} and max(Counter(r.doc_id for r in rows).values()) > 1
     assert source_mixing.mix_corpus(spark, docs.limit(0), "").count() == 0

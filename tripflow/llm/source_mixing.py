@@ -192,13 +192,14 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_corpus(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The mixed corpus: ``shard``, ``position``, ``doc_id``, ``source``, ``words``, ``text``.
+    """The mixed corpus: the columns of ``docs`` with ``shard``, ``position`` in it and ``words``.
 
-    A document that the mix repeats has a row for each time; one that it cuts has its first words.
+    A document that the mix repeats has a row for each time. The one that reaches its source's target is
+    taken whole if that ends nearer to the target than leaving it out. Columns of ``docs`` with the
+    name of a new one are replaced.
     """
-    docs = tables.stage(docs.select("doc_id", "source", "text").withColumn("row", F.monotonically_increasing_id()), "corpus")
+    kept = [c for c in docs.columns if c not in ("row", "shard", "position", "words")]
+    docs = tables.stage(docs.select(*kept).withColumn("row", F.monotonically_increasing_id()), "corpus")
     listed, pieces = mix(docs)
-    first_words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(_WORD), F.lit(0)), F.lit(1), F.col("words").cast("int")), " ")
-    text = F.when(F.col("words") == F.col("size"), F.col("text")).otherwise(first_words)
-    known = pieces.join(listed.select("row", "size"), "row").join(docs, "row")
-    return known.select("shard", "position", "doc_id", "source", "words", text.alias("text"))
+    whole = pieces.join(listed.select("row", F.col("size").alias("all_words")), "row").where(2 * F.col("words") >= F.col("all_words"))
+    return whole.select("row", "shard", "position", F.col("all_words").alias("words")).join(docs, "row").select(*kept, "shard", "position", "words")
