@@ -46,3 +46,10 @@ def test_merge_equals_sorting():
                  for j in range(rng.randrange(9))] for i in range(count)]
         runs = [sorted(r, key=web_archive._order) for r in runs]
         assert list(web_archive.merge_runs(runs)) == sorted(sum(runs, []), key=web_archive._order)
+
+
+def test_large_page_ids(spark, tmp_path):
+    ids = [2**62, 3 * 10**11, -5, 7]
+    spark.createDataFrame([(i, f"http://a.b/{i}", f"<p>{i}") for i in ids], "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = web_archive.archived_pages(spark, str(tmp_path)).collect()
+    assert sorted(r.page_id for r in got) == sorted(ids) and len({len(r.captured_at) for r in got}) == 1

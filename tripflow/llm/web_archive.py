@@ -29,6 +29,8 @@ ARCHIVE_RECORDS = 5000
 
 _END = "\r\n\r\n"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+# Seconds from 1970 to the end of the year 9999.
+_TIME_SECONDS = 253_402_300_800
 _RECORD = "urn:x-page:"
 _ENTRY = ("url_key string, captured_at string, page_id long, record_type string, payload_bytes long, "
           "payload_digest string, refers_to long, archive string, place long")
@@ -219,9 +221,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page, read the archives back and list the captures in order.
 
     Page ids grow with the crawl and stand in for the seconds of the capture times, which the
-    pages lack.
+    pages lack. They start again after the year 9999, the last that a capture time can have.
     """
-    pages = tables.read(spark, folder, "pages", "page_id", "url", "html").withColumn("captured_at", F.timestamp_seconds("page_id"))
+    pages = tables.read(spark, folder, "pages", "page_id", "url", "html")
+    pages = pages.withColumn("captured_at", F.timestamp_seconds(F.pmod("page_id", F.lit(_TIME_SECONDS))))
     archives = scratch_dir(spark, "archives")
     write_archives(pages, archives)
     index = capture_index(tables.stage(capture_runs(spark, archives), "capture-runs"))
