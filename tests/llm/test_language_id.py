@@ -35,3 +35,11 @@ def test_odd_texts(spark):
     assert kept.columns == both.columns and not {900, 901, 902} & {r.doc_id for r in kept.collect()}
     assert language_id.keep_identified(spark, both.limit(0), "").count() == 0
     assert language_id.fit([], []).predict("text") == ("und", 0.0, True)
+
+
+def test_rare_languages_are_learned(spark):
+    rows = [(lang, text) for lang, text in sentences(1500, 4) if lang != "fr"] + [r for r in sentences(8, 5) if r[0] == "fr"]
+    docs = documents(spark, [(i, text) for i, (_, text) in enumerate(rows)]).drop("lang")
+    langs = spark.createDataFrame([(i, lang) for i, (lang, _) in enumerate(rows)], "doc_id long, lang string")
+    model = language_id.train(docs.join(langs, "doc_id"), F.lit(True))
+    assert model.languages == ["de", "en", "fr"] and model.predict("les maisons sont dans le pays pour même être avec")[0] == "fr"

@@ -32,6 +32,14 @@ def test_named_licenses():
         assert license_rules.detect(text)["labels"] == labels, text
 
 
+def test_product_names_are_not_licenses():
+    for text, labels in {
+        "Python 2.0 was released in 2000": "", "Apache 2.4 and PHP 3.0": "", "driver license fair": "", "a driving license intel": "",
+        "License: Fair": "fair", '{"license": "MIT"}': "mit", "licensed as Apache-2.0": "apache-2.0", "MPL 2.0": "mpl-2.0",
+    }.items():
+        assert license_rules.detect(text)["labels"] == labels, text
+
+
 def test_keywords_lose_no_detection():
     for rule in license_rules.RULES:
         text, before = rule.expression.pattern.decode().removeprefix("(?<![^ ])").removesuffix("(?![^ ])"), ""

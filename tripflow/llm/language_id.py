@@ -2,9 +2,9 @@
 
 A text is lower-cased, everything but letters becomes a space, and every run of 2, 3 or 4 bytes
 is hashed to one of ``BUCKETS`` embeddings; their mean feeds a softmax over the languages seen
-in training. The model learns by stochastic gradient descent on windows of at most
-``SAMPLE_ROWS`` labelled documents. A part of them is set aside to fit the softmax temperature
-and the score below which a prediction is rejected. Predictions read every text to its end.
+in training. The model learns by stochastic gradient descent on the whole texts of at most
+``SAMPLE_ROWS`` labelled documents, shared among the languages. A part of them is set aside to fit the
+softmax temperature and the score below which a prediction is rejected.
 """
 
 from __future__ import annotations
@@ -16,12 +16,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tripflow.llm import tables
 
 UNDETERMINED = "und"
-SAMPLE_ROWS = 6000
-WINDOW_CHARS = 400
+SAMPLE_ROWS = 2000
 FALSE_REJECTS = 0.001
 BUCKETS = 1 << 16
 
@@ -73,12 +73,15 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 def fit(texts: list[str], labels: list[str], seed: int = 7) -> LanguageModel:
     """Train on texts and their languages; every fifth text only calibrates."""
-    rows = [(t, y) for t, y in zip(texts, labels) if t and _LETTER.search(t)]
-    languages = sorted({y for _, y in rows})
+    return fit_counts([(*np.unique(subwords(t), return_counts=True), y) for t, y in zip(texts, labels) if t and _LETTER.search(t)], seed)
+
+
+def fit_counts(rows: list[tuple[np.ndarray, np.ndarray, str]], seed: int = 7) -> LanguageModel:
+    """Train on the distinct subwords of texts, with how often each occurs and the text's language."""
+    languages = sorted({y for *_, y in rows})
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), 0.0)
-    data = [(*np.unique(subwords(t), return_counts=True), languages.index(y)) for t, y in rows]
-    data = [(ids, counts / counts.sum(), y) for ids, counts, y in data]
+    data = [(ids, counts / counts.sum(), languages.index(y)) for ids, counts, y in rows]
     held = data[::5]
     train = [x for i, x in enumerate(data) if i % 5] or data
     rng = np.random.default_rng(seed)
@@ -109,18 +112,30 @@ def fit(texts: list[str], labels: list[str], seed: int = 7) -> LanguageModel:
 
 
 def train(docs: DataFrame, learn_from: Column) -> LanguageModel:
-    """Fit on a window of each of at most ``SAMPLE_ROWS`` labelled documents, chosen by a hash
-    so that reruns agree."""
-    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - WINDOW_CHARS, F.lit(1))) + 1
-    window = F.substr("text", start.cast("int"), F.lit(WINDOW_CHARS))
-    labelled = docs.where(learn_from & F.col("lang").isNotNull())
-    # A range of hashes that holds the sample and little more, so that no task sends rows in vain.
-    share = min(1.0, 1.5 * SAMPLE_ROWS / max(1, labelled.count()))
+    """Fit on at most ``SAMPLE_ROWS`` labelled documents, chosen by a hash so that reruns agree.
+
+    Each language gets an equal share of them, and one document at least. Texts are counted in the
+    tasks; only the counts of their subwords, at most ``BUCKETS`` for a text, reach the driver.
+    """
     place = F.xxhash64("doc_id", "lang")
-    near = place <= int(-(2**63) + share * (2**64 - 1025)) if share < 1 else F.lit(True)
-    chosen = labelled.where(near & F.col("text").isNotNull()).select(window.alias("window"), "lang", place.alias("place"))
-    rows = chosen.orderBy("place", "lang", "window").limit(SAMPLE_ROWS).collect()
-    return fit([r.window for r in rows], [r.lang for r in rows])
+    labelled = docs.where(learn_from & F.col("lang").isNotNull())
+    share = max(1, SAMPLE_ROWS // max(1, labelled.select("lang").distinct().count()))
+    labelled = labelled.where(F.col("text").rlike(r"\p{L}"))
+    order = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    first = labelled.select("lang", place.alias("place")).distinct().withColumn("order", order).where(F.col("order") <= share)
+    chosen = [r.place for r in first.select("place").collect()]
+
+    @F.arrow_udf("array<int>")
+    def distinct(texts: pa.Array) -> pa.Array:
+        return pa.array([np.unique(subwords(t.as_py())).astype(np.int32) for t in texts], pa.list_(pa.int32()))
+
+    @F.arrow_udf("array<int>")
+    def counts(texts: pa.Array) -> pa.Array:
+        return pa.array([np.unique(subwords(t.as_py()), return_counts=True)[1].astype(np.int32) for t in texts], pa.list_(pa.int32()))
+
+    sample = labelled.where(place.isin(chosen)).select(place.alias("place"), "lang", distinct("text").alias("ids"), counts("text").alias("counts")).toArrow()
+    sample = sample.sort_by([("place", "ascending"), ("lang", "ascending")])
+    return fit_counts([(np.array(i.values), np.array(n.values), y.as_py()) for i, n, y in zip(sample["ids"], sample["counts"], sample["lang"])])
 
 
 def identified(spark: SparkSession, model: LanguageModel, text: Column | str = "text") -> Column:

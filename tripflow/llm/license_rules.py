@@ -23,6 +23,12 @@ from tripflow.llm.license_signatures import LICENSES, NOTICES
 BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
 # Lower-cases A-Z and turns every ASCII character but letters and digits into a space.
+# Names of products as well as of licenses: with a version alone they may mean either.
+_PRODUCTS = frozenset("aladdin apache artistic bittorrent bzip2 elastic frameworx php python ruby zope".split())
+_NEAR = 60
+_LICENSE_WORD = re.compile(rb"(?<![^ ])(?:un)?licen[cs]\w*(?![^ ])")
+_LICENSE_FIELD = re.compile(r"licen[cs]e[\"'\]]?\s*[:=]", re.I)
+
 _WORDS = bytes(b if b >= 128 else ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(256))
 
 
@@ -35,10 +41,17 @@ class Rule:
     expression: re.Pattern
     priority: int
     score: float
+    # "field": only where the text has a license field; "near": only near a word about licenses.
+    needs: str = ""
+
+    def holds(self, match: re.Match, text: str) -> bool:
+        if self.needs == "field":
+            return _LICENSE_FIELD.search(text) is not None
+        return not self.needs or _LICENSE_WORD.search(match.string[max(0, match.start() - _NEAR):match.end() + _NEAR]) is not None
 
 
-def _rule(label: str, keyword: str, expression: str, priority: int, score: float) -> Rule:
-    return Rule(label, keyword.encode(), re.compile(f"(?<![^ ])(?:{expression})(?![^ ])".encode()), priority, score)
+def _rule(label: str, keyword: str, expression: str, priority: int, score: float, needs: str = "") -> Rule:
+    return Rule(label, keyword.encode(), re.compile(f"(?<![^ ])(?:{expression})(?![^ ])".encode()), priority, score, needs)
 
 
 def _rules() -> list[Rule]:
@@ -48,7 +61,8 @@ def _rules() -> list[Rule]:
         out.append(_rule(label, word, f"{grant}(?:{name})", 3, 1.0))
         out.append(_rule(label, "spdx", rf"spdx license identifier (?:{tag.removeprefix('license ')})", 3, 1.0))
         out.append(_rule(label, word, name, 2, 0.8))
-        out.append(_rule(label, re.search("[a-z0-9]{2,}", tag)[0], tag, 1, 0.6))
+        needs = "field" if tag.startswith("license ") else "near" if tag.split(" ")[0] in _PRODUCTS else ""
+        out.append(_rule(label, re.search("[a-z0-9]{2,}", tag)[0], tag, 1, 0.6, needs))
     return out
 
 
@@ -100,7 +114,7 @@ def detect(text: str | None) -> dict:
     for keyword, rules in _BY_KEYWORD.items():
         if keyword in line:
             for number, rule in enumerate(rules):
-                found += [(rule.priority, *m.span(), rule.label, rule.score, number) for m in rule.expression.finditer(line)]
+                found += [(rule.priority, *m.span(), rule.label, rule.score, number) for m in rule.expression.finditer(line) if rule.holds(m, text)]
     for *_, (label, sure, _) in unsuppressed([(p, s, e, (label, sure, n)) for p, s, e, label, sure, n in found]):
         labels.add(label)
         score = max(score, sure)

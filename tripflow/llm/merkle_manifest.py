@@ -104,7 +104,9 @@ def prove(leaves: DataFrame) -> DataFrame:
     # The prefix keeps the order of sources and parts a null one from all texts.
     source = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
     node = F.struct(F.col("leaf").alias("digest"), "doc_id", "received")
-    trees = _levels(_positions(leaves.select(source.alias("tree"), F.struct("doc_id", "leaf").alias("rank"), node.alias("node"))))
+    # Staged, so that the documents behind the digests are read once.
+    leaves = tables.stage(leaves.select(source.alias("tree"), F.struct("doc_id", "leaf").alias("rank"), node.alias("node")), "manifest-digests")
+    trees = _levels(_positions(leaves))
     subroots = _tops(trees).select(F.lit("").alias("tree"), F.col("tree").alias("rank"), F.struct("digest", F.col("tree").alias("source")).alias("node"))
     top = _levels(_positions(subroots))
     no_path = F.array().cast("array<struct<before: string, after: string>>")
