@@ -49,3 +49,16 @@ SELECT q.question_id,
                  || chr(10) || chr(10) || 'Question: ' || q.question END AS prompt
 FROM kb_questions q LEFT JOIN ctx c USING (question_id)
 """
+
+RELATED_ARTICLES_SQL = f"""
+WITH art AS ({_TERMS.format(id='doc_id', text='body', table='kb_articles')}),
+an AS (SELECT doc_id, sqrt(sum(tf * tf)) AS n FROM art GROUP BY 1),
+dots AS (SELECT a.doc_id, b.doc_id AS other, sum(a.tf * b.tf) AS dot FROM art a JOIN art b USING (token) GROUP BY 1, 2),
+pairs AS (
+  SELECT a.doc_id, b.doc_id AS other, coalesce(dot / (an.n * bn.n), 0.0) AS score
+  FROM kb_articles a JOIN kb_articles b ON a.doc_id <> b.doc_id
+  LEFT JOIN dots d ON d.doc_id = a.doc_id AND d.other = b.doc_id
+  LEFT JOIN an ON an.doc_id = a.doc_id LEFT JOIN an bn ON bn.doc_id = b.doc_id
+), ranked AS (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, other) AS rank FROM pairs)
+SELECT doc_id, CAST(rank AS INTEGER) AS rank, other AS related_doc_id, score FROM ranked WHERE rank <= 3
+"""
