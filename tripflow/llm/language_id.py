@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tripflow.llm import tables
+from tripflow.operators.relational import small_side
 
 UNDETERMINED = "und"
 SAMPLE_ROWS = 2000
@@ -119,10 +120,14 @@ def train(docs: DataFrame, learn_from: Column) -> LanguageModel:
     """
     place = F.xxhash64("doc_id", "lang")
     labelled = docs.where(learn_from & F.col("lang").isNotNull())
-    share = max(1, SAMPLE_ROWS // max(1, labelled.select("lang").distinct().count()))
+    sizes = labelled.groupBy("lang").count()
+    share = max(1, SAMPLE_ROWS // max(1, sizes.count()))
     labelled = labelled.where(F.col("text").rlike(r"\p{L}"))
+    # A range of places that holds about twice a language's share, so that a frequent one gathers no more than others.
+    near = (F.col("place") / 2.0**64 + 0.5) * F.col("count") <= 2 * share
+    places = labelled.select("lang", place.alias("place")).join(small_side(sizes), "lang").where(near)
     order = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
-    first = labelled.select("lang", place.alias("place")).distinct().withColumn("order", order).where(F.col("order") <= share)
+    first = places.select("lang", "place").distinct().withColumn("order", order).where(F.col("order") <= share)
     chosen = [r.place for r in first.select("place").collect()]
 
     @F.arrow_udf("array<int>")
