@@ -12,7 +12,7 @@ from tripflow.ml import tips
 from tripflow.operators import incremental
 from tripflow.operators.layout import clustered
 from tripflow.operators.tables import replace_table, run_database
-from tripflow.plans import analytics, loads, maintenance, star, star_build
+from tripflow.plans import analytics, documents, loads, maintenance, star, star_build
 from tripflow.sources import paged_api
 from tripflow.sources.files import external_csv_table, read_csv_typed, read_periods
 from tripflow.streaming.jobs import RAW_MESSAGE_SCHEMA, RideWindowJob, topic_glob
@@ -231,3 +231,14 @@ def test_trailing_counts_match_the_trips(spark, data_dir):
         routes = {t for day, trips in days.items() if 0 <= (r.pickup_date - day).days < 28 for t in trips}
         assert r.pickup_zones == len({zone for zone, _ in routes})
         assert abs(r.approx_routes - len(routes)) <= (5 if len(routes) < 100 else len(routes) / 10)
+
+
+def test_product_files_of_either_form(spark, tmp_path):
+    # Made-up documents: wrapped, bare, without products, and cut off.
+    records = [{"id": 1, "title": " É ", "category": "c", "brand": None, "price": 2, "rating": "4"}, {"id": "x", "price": 1.5}, 7, "text"]
+    lines = [json.dumps({"products": records, "total": 4}), json.dumps(records), "[]", '{"total": 1}', '{"products": 5}', '{"products": [{"id": 1}', "12"]
+    (tmp_path / "products.json").write_text("\n".join(lines))
+    table = f"{run_database(spark, 'products')}.products"
+    got = sorted((tuple(r) for r in documents.load_product_files(spark, str(tmp_path), table).collect()), key=repr)
+    assert got == sorted([(1, " É ", "c", None, 2.0, None), (None, "N/A", "N/A", "N/A", 1.5, None)] * 2, key=repr)
+    assert sorted(r.value for r in spark.table(f"{table}_unreadable").collect()) == sorted(lines[3:])

@@ -8,7 +8,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from tripflow.functions.casts import to_decimal
+from tripflow.functions.time import file_period
 from tripflow.operators.tables import create_view
 from tripflow.session import read_table, use_utc
 
@@ -50,3 +53,20 @@ def zone_flow_report(spark: SparkSession, root: str, first_day: date = date(2019
         for service, prefix in (("yellow", "tpep"), ("green", "lpep"))]
     views = {"all_taxi_trips": trips[0].unionByName(trips[1]), "city_zones": read_table(spark, root, "taxi_zones")}
     return sql_report(spark, ZONE_FLOW_REPORT, views, first_day=first_day, end_day=end_day)
+
+
+def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Trips and revenue that each monthly file adds to a pickup month, and the totals after it.
+
+    The first file with trips of a month states its revenue; each later one restates it.
+    """
+    use_utc(spark)
+    revenue = F.coalesce(to_decimal("total_amount"), F.lit(0).cast("decimal(18,3)"))
+    trips = [read_table(spark, root, f"{name.lower()}_tripdata").select(
+        F.lit(name).alias("service_type"), F.trunc(f"{prefix}_pickup_datetime", "MONTH").alias("pickup_month"),
+        file_period("filename").alias("file_month"), revenue.alias("revenue")) for name, prefix in (("Yellow", "tpep"), ("Green", "lpep"))]
+    added = trips[0].unionByName(trips[1]).groupBy("service_type", "pickup_month", "file_month").agg(
+        F.count(F.lit(1)).alias("trips_added"), F.sum("revenue").alias("revenue_added"))
+    files = Window.partitionBy("service_type", "pickup_month").orderBy("file_month")
+    return added.select("*", F.sum("trips_added").over(files).alias("trips_so_far"), F.sum("revenue_added").over(files).cast("decimal(28,3)").alias("revenue_so_far"),
+                        (F.row_number().over(files) > 1).alias("is_restatement"))
