@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tripflow.ml import tips
 from tripflow.operators import incremental
 from tripflow.operators.layout import clustered
+from tripflow.operators.relational import lookup_join
 from tripflow.operators.tables import replace_table, run_database
 from tripflow.plans import analytics, documents, loads, maintenance, star, star_build
 from tripflow.sources import paged_api
@@ -242,3 +243,15 @@ def test_product_files_of_either_form(spark, tmp_path):
     got = sorted((tuple(r) for r in documents.load_product_files(spark, str(tmp_path), table).collect()), key=repr)
     assert got == sorted([(1, " É ", "c", None, 2.0, None), (None, "N/A", "N/A", "N/A", 1.5, None)] * 2, key=repr)
     assert sorted(r.value for r in spark.table(f"{table}_unreadable").collect()) == sorted(lines[3:])
+
+
+def test_hot_keys_of_a_large_lookup_spread_over_tasks(spark):
+    key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 50 != 1, F.col("id") % 4000)
+    trips = spark.range(0, 30_000, 1, 8).withColumn("zone", key)
+    zones = spark.range(3000).select(F.col("id").alias("zone"), F.concat(F.lit("z"), "id").alias("name"))
+    for how in ("left", "inner"):
+        found = lookup_join(trips, zones, "zone", how, rows=1000)
+        want = {r.id: None if r.zone is None or r.zone >= 3000 else f"z{r.zone}" for r in trips.collect()}
+        assert found.count() == sum(how == "left" or name is not None for name in want.values())
+        assert all(want[r.id] == r.name for r in found.collect())
+        assert found.where("zone = 7").groupBy(F.spark_partition_id()).count().count() == 8

@@ -10,6 +10,8 @@ from pyspark.sql.window import Window
 
 # Largest lookup, in rows, that is shipped whole to every task instead of shuffled.
 BROADCAST_ROW_LIMIT = 100_000
+# A key with more than this share of the rows is hot; at most 1 / HOT_SHARE keys can be.
+HOT_SHARE = 1 / 500
 
 
 def has_at_most(df: DataFrame, rows: int) -> bool:
@@ -27,8 +29,30 @@ def small_side(df: DataFrame, rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
 
 
 def lookup_join(fact: DataFrame, dim: DataFrame, on, how: str = "left", rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Add lookup attributes to fact rows; with ``how='left'`` unmatched rows stay with NULLs."""
-    return fact.join(small_side(dim, rows), on, how)
+    """Add lookup attributes to fact rows; with ``how='left'`` unmatched rows stay with NULLs.
+
+    A lookup of more than ``rows`` rows is shuffled by its key, but for the rows of hot keys where ``on`` names
+    the key column.
+    """
+    if has_at_most(dim, rows):
+        return fact.join(F.broadcast(dim), on, how)
+    return hot_key_join(fact, dim, on, how, rows) if isinstance(on, str) and how in ("left", "inner") else fact.join(dim, on, how)
+
+
+def hot_key_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left", rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join a lookup too large to broadcast without gathering the fact rows of a frequent key in one task.
+
+    Keys with more than ``HOT_SHARE`` of the fact rows are few; their lookup rows are broadcast and their fact
+    rows stay where they are. All others are shuffled. ``fact`` is read once more to count its keys.
+    """
+    total = fact.count()
+    counts = fact.where(F.col(key).isNotNull()).groupBy(key).count()
+    hot = [r[0] for r in counts.where(F.col("count") > total * HOT_SHARE).select(key).collect()]
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    looked_up = dim.where(is_hot)
+    if not hot or not has_at_most(looked_up, rows):
+        return fact.join(dim, key, how)
+    return fact.where(is_hot).join(F.broadcast(looked_up), key, how).unionByName(fact.where(~is_hot).join(dim.where(~is_hot), key, how))
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
