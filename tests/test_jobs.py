@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripflow.ml import tips
-from tripflow.operators import incremental
+from tripflow.operators import incremental, quality
 from tripflow.operators.layout import clustered
 from tripflow.operators.relational import lookup_join
 from tripflow.operators.tables import replace_table, run_database
@@ -255,3 +255,15 @@ def test_hot_keys_of_a_large_lookup_spread_over_tasks(spark):
         assert found.count() == sum(how == "left" or name is not None for name in want.values())
         assert all(want[r.id] == r.name for r in found.collect())
         assert found.where("zone = 7").groupBy(F.spark_partition_id()).count().count() == 8
+
+
+def test_checks_are_counted_during_the_write(spark):
+    def declare(df):
+        return [quality.not_null(df, "v", "t"), quality.positive(df, "v", "t"), quality.unique(df, "k", "t"), quality.non_negative(df, "k", "t")]
+
+    rows = spark.range(0, 1000, 1, 4).select((F.col("id") % 900).alias("k"), F.when(F.col("id") % 3 != 0, F.col("id") - 100).alias("v"))
+    db = run_database(spark, "checked")
+    for data in (rows, rows.groupBy("k", "v").count(), rows.limit(0), rows.where("v = -5000")):
+        table, summary = quality.write_checked(data, f"{db}.t", declare)
+        assert sorted(summary.collect()) == sorted(quality.summarize(declare(table)).collect())
+        assert sorted(map(tuple, table.collect()), key=repr) == sorted(map(tuple, data.collect()), key=repr)

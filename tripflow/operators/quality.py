@@ -8,10 +8,10 @@ relationships) need their own grouping or anti-join. Summary rows have the shape
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripflow.operators.relational import small_side
@@ -130,6 +130,23 @@ def summarize(checks: Sequence[Check]) -> DataFrame:
     return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 
+def write_checked(rows: DataFrame, table: str, declare: Callable[[DataFrame], Sequence[Check]]) -> tuple[DataFrame, DataFrame]:
+    """Replace catalog table ``table`` with ``rows``; return it and the summary of its declared checks.
+
+    Row-level checks are counted while the rows are written, so they need no second pass; the others
+    run on the written table.
+    """
+    spark, counts = rows.sparkSession, Observation()
+    observed = [c for c in declare(rows) if c.count_expr is not None]
+    counted = rows.observe(counts, *[c.count_expr.alias(f"c{i}") for i, c in enumerate(observed)]) if observed else rows
+    counted.write.mode("overwrite").format("parquet").saveAsTable(table)
+    found = counts.get if observed else {}
+    failures = [(c.table, c.name, c.column, found.get(f"c{i}") or 0) for i, c in enumerate(observed)]
+    summary = spark.createDataFrame([(*f, "fail" if f[3] else "pass") for f in failures], SUMMARY_SCHEMA)
+    others = [c for c in declare(spark.table(table)) if c.count_expr is None]
+    return spark.table(table), summary.unionByName(summarize(others)) if others else summary
+
+
 def failed(summary: DataFrame) -> list:
     """The failing summary rows (one per check, so the list is small)."""
     return summary.where(F.col("status") == "fail").collect()
