@@ -25,7 +25,7 @@ def climb(nodes):
 
 def expected(rows):
     sources = sorted({s for _, s, _, _ in rows}, key=lambda s: (s is not None, (s or "").encode()))
-    groups = [sorted((r for r in rows if r[1] == s), key=lambda r: (r[0] is not None, r[0] or 0, r[2])) for s in sources]
+    groups = [sorted((r for r in rows if r[1] == s), key=lambda r: (r[0] is not None, r[0] or 0, r[2], r[3] or "")) for s in sources]
     trees = [climb([r[2] for r in group]) for group in groups]
     root, tops = climb([subroot for subroot, _ in trees])
     found = []

@@ -98,14 +98,14 @@ def prove(leaves: DataFrame) -> DataFrame:
     ``folded_root`` (the root that follows from the received copy and these siblings) and
     ``verified`` (whether it is the root).
 
-    A source's leaves lie in the order of id, then digest; null ids come first. A null source is one
+    A source's leaves lie in the order of id, digest and received digest; nulls come first. A null source is one
     of its own, before all others. Repeated rows are leaves of their own. An empty table gives no rows.
     """
     # The prefix keeps the order of sources and parts a null one from all texts.
     source = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
     node = F.struct(F.col("leaf").alias("digest"), "doc_id", "received")
     # Staged, so that the documents behind the digests are read once.
-    leaves = tables.stage(leaves.select(source.alias("tree"), F.struct("doc_id", "leaf").alias("rank"), node.alias("node")), "manifest-digests")
+    leaves = tables.stage(leaves.select(source.alias("tree"), F.struct("doc_id", "leaf", "received").alias("rank"), node.alias("node")), "manifest-digests")
     trees = _levels(_positions(leaves))
     subroots = _tops(trees).select(F.lit("").alias("tree"), F.col("tree").alias("rank"), F.struct("digest", F.col("tree").alias("source")).alias("node"))
     top = _levels(_positions(subroots))
