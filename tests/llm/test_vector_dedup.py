@@ -33,3 +33,29 @@ def test_recall_holds_at_every_size():
         bits, count = vector_dedup.table_shape(rows)
         meet = (1 - math.acos(vector_dedup.MIN_COSINE) / math.pi) ** bits
         assert 1 - (1 - meet) ** count >= vector_dedup.RECALL
+
+
+def test_single_precision_loses_no_pair_at_the_threshold():
+    rng = np.random.default_rng(5)
+    first = rng.standard_normal((700, 64))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    other = rng.standard_normal((700, 64))
+    other -= (other * first).sum(axis=1, keepdims=True) * first
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    cosine = 0.93 + rng.uniform(-1e-8, 1e-8, (700, 1))
+    units = np.concatenate([first, cosine * first + np.sqrt(1 - cosine**2) * other])
+    found = {(int(a), int(b)) for part in vector_dedup.linked_pairs(units, 0.93) for a, b in zip(*part)}
+    exact = np.einsum("ij,ij->i", units[:700], units[700:]) >= 0.93
+    assert found == {(i, i + 700) for i in np.flatnonzero(exact).tolist()} and 0 < len(found) < 700
+
+
+def test_recall_over_many_buckets(spark):
+    rng = np.random.default_rng(6)
+    centre = rng.standard_normal((3000, 32))
+    near = centre + rng.standard_normal((3000, 32)) * 0.38
+    vectors = np.concatenate([centre, near]).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")
+    units = vectors / np.linalg.norm(vectors.astype(np.float64), axis=1, keepdims=True)
+    want = int((units @ units.T >= 0.93).sum()) - len(units)
+    got = vector_dedup.group_vectors(table).agg({"n_links": "sum"}).first()[0]
+    assert vector_dedup.table_shape(len(vectors))[0] > 0 and want > 1000 and 0.96 * want < got <= want

@@ -2,9 +2,11 @@
 
 The signs of a vector against random hyperplanes put it into one bucket of each of several tables;
 vectors at a small angle share a bucket in at least one table with a known probability. Pairs in
-a bucket are verified by their exact cosine, so no false link is made. Equal vectors collapse to
-one before, large buckets are split into pairs of blocks, and a task returns sums of links and a
-spanning forest of what it found, never the pairs themselves.
+a bucket are compared in single precision, and those too near the threshold for it by their exact
+cosine, so no false link is made. Buckets are only compared within a label, so the largest label
+sets the number of tables. Equal vectors collapse to one before, large buckets are split into
+pairs of blocks, and a task returns sums of links and a spanning forest of what it found, never
+the pairs themselves.
 """
 
 from __future__ import annotations
@@ -24,7 +26,8 @@ from tripflow.llm import tables
 MIN_COSINE = 0.93
 # Probability that a pair at the least cosine meets in a bucket; closer pairs meet more often.
 RECALL = 0.98
-BUCKET_ROWS = 256
+# Larger buckets need fewer tables, each of which shuffles every vector once, but more comparisons.
+BUCKET_ROWS = 2048
 
 _BLOCK = 4096
 _ROWS = 512
@@ -32,7 +35,7 @@ _ROWS = 512
 
 def table_shape(rows: int, min_cosine: float = MIN_COSINE, recall: float = RECALL) -> tuple[int, int]:
     """Hyperplanes for each table, and tables, so that buckets stay small and recall holds."""
-    bits = min(30, max(4, round(math.log2(max(rows, 1) / BUCKET_ROWS + 1))))
+    bits = min(30, max(1, round(math.log2(max(rows, 1) / BUCKET_ROWS + 1))))
     meet = (1 - math.acos(min_cosine) / math.pi) ** bits
     return bits, max(1, math.ceil(math.log(1 - recall) / math.log(1 - meet)))
 
@@ -44,11 +47,18 @@ def signatures(vectors: np.ndarray, bits: int, count: int) -> np.ndarray:
     return (signs << np.arange(bits)).sum(axis=2, dtype=np.int32)
 
 
-def _usable(vector: list | None) -> np.ndarray | None:
-    if not vector or None in vector:
-        return None
-    found = np.array(vector, np.float64)
-    return found if np.isfinite(found).all() and found.any() else None
+def _by_size(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of the vectors of each length, and these vectors in double precision; null components are NaN."""
+    sizes = pc.fill_null(pc.list_value_length(vectors), 0).to_numpy(zero_copy_only=False)
+    for size in np.unique(sizes[sizes > 0]):
+        at = np.flatnonzero(sizes == size)
+        found = pc.list_flatten(vectors.take(pa.array(at))).cast(pa.float64())
+        yield at, found.fill_null(math.nan).to_numpy(zero_copy_only=False).reshape(-1, size)
+
+
+def _units(vectors: np.ndarray) -> np.ndarray:
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
 def _keys(vectors: str):
@@ -56,54 +66,62 @@ def _keys(vectors: str):
 
     @F.arrow_udf("string")
     def column(rows: pa.Array) -> pa.Array:
-        found = [_usable(r.as_py()) for r in rows]
-        return pa.array([None if v is None else hashlib.blake2b((v + 0.0).tobytes(), digest_size=16).hexdigest() for v in found], pa.string())
+        keys = np.full(len(rows), None, object)
+        for at, found in _by_size(rows):
+            found = found + 0.0  # a negative zero equals a positive one
+            for i in np.flatnonzero(np.isfinite(found).all(axis=1) & found.any(axis=1)):
+                keys[at[i]] = hashlib.blake2b(found[i].tobytes(), digest_size=16).hexdigest()
+        return pa.array(keys, pa.string())
 
     return column(vectors)
 
 
-def _bucketed(classes: DataFrame, bits: int, count: int) -> DataFrame:
-    """Each vector once for every table, with its buckets in all of them."""
-    schema = "id long, copies long, label string, unit array<double>, buckets array<int>, part int, bucket int"
+def _buckets(vectors: str, bits: int, count: int):
+    """Buckets of each vector in all tables."""
+
+    @F.arrow_udf("array<int>")
+    def column(rows: pa.Array) -> pa.Array:
+        buckets = np.zeros((len(rows), count), np.int32)
+        for at, found in _by_size(rows):
+            buckets[at] = signatures(_units(found), bits, count)
+        return pa.FixedSizeListArray.from_arrays(buckets.ravel(), count).cast(pa.list_(pa.int32()))
+
+    return column(vectors)
+
 
-    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            sizes = pc.list_value_length(batch["embedding"]).to_numpy()
-            for size in np.unique(sizes):
-                same = batch.filter(pa.array(sizes == size))
-                units = pc.list_flatten(same["embedding"]).to_numpy().astype(np.float64).reshape(-1, size)
-                units /= np.abs(units).max(axis=1, keepdims=True)
-                units /= np.linalg.norm(units, axis=1, keepdims=True)
-                found = signatures(units, bits, count)
-                again = pa.array(np.repeat(np.arange(len(found)), count))
-                whole = pa.FixedSizeListArray.from_arrays(units.ravel(), size).cast(pa.list_(pa.float64()))
-                buckets = pa.FixedSizeListArray.from_arrays(found.ravel(), count).cast(pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays(
-                    [*(c.take(again) for c in (same["id"], same["copies"], same["label"], whole, buckets)),
-                     pa.array(np.tile(np.arange(count, dtype=np.int32), len(found))), pa.array(found.ravel())],
-                    ["id", "copies", "label", "unit", "buckets", "part", "bucket"])
+def linked_pairs(units: np.ndarray, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions ``a < b`` of all unit vectors with a cosine of at least ``min_cosine``, some rows at a time.
 
-    return classes.mapInArrow(batches, schema)
+    Single precision decides all pairs but those within its rounding error of the threshold.
+    """
+    single = units.astype(np.float32)
+    error = (units.shape[1] + 4) * float(np.finfo(np.float32).eps)
+    for at in range(0, len(units), _ROWS):
+        cosine = single[at:at + _ROWS] @ single[at:].T
+        a, b = np.nonzero(cosine >= min_cosine - error)
+        a, b = a[a < b], b[a < b]
+        unsure = np.flatnonzero(cosine[a, b] < min_cosine + error)
+        a, b = a + at, b + at
+        linked = np.ones(len(a), bool)
+        for part in np.array_split(unsure, len(unsure) // _BLOCK + 1):
+            linked[part] = np.einsum("ij,ij->i", units[a[part]], units[b[part]]) >= min_cosine
+        yield a[linked], b[linked]
 
 
 def _cell_links(min_cosine: float):
     def links(cell: pa.Table) -> pa.Table:
         ids, copies, block = (cell[c].to_numpy() for c in ("id", "copies", "block"))
         part, first, second = (cell[c][0].as_py() for c in ("part", "first", "second"))
-        units = np.array(cell["unit"].combine_chunks().flatten()).reshape(len(ids), -1)
-        buckets = np.array(cell["buckets"].combine_chunks().flatten()).reshape(len(ids), -1)[:, :part]
+        vectors = cell["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(ids), -1)
+        buckets = cell["buckets"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)[:, :part]
         linked = np.zeros(len(ids), np.int64)
 
         def pairs() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            for at in range(0, len(ids), _ROWS):
-                a, b = np.nonzero(units[at:at + _ROWS] @ units.T >= min_cosine)
-                a += at
-                fresh = a < b
-                if first != second:
-                    fresh &= block[a] != block[b]
-                a, b = a[fresh], b[fresh]
-                # A pair that met in an earlier table was counted there.
+            for a, b in linked_pairs(_units(vectors), min_cosine):
+                # A pair that met in an earlier table, or within its block, was counted there.
                 new = ~(buckets[a] == buckets[b]).any(axis=1)
+                if first != second:
+                    new &= block[a] != block[b]
                 a, b = a[new], b[new]
                 np.add.at(linked, a, copies[b])
                 np.add.at(linked, b, copies[a])
@@ -130,10 +148,11 @@ def group_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, recall: fl
     able = rows.where("key is not null")
     classes = tables.stage(able.groupBy("key").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("label").alias("label"),
                                                    F.first("embedding").alias("embedding")), "vectors")
-    bits, count = table_shape(classes.count(), min_cosine, recall)
-    placed = tables.stage(_bucketed(classes, bits, count), "buckets")
+    most = classes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    bits, count = table_shape(most, min_cosine, recall)
+    placed = tables.stage(classes.drop("key").withColumn("buckets", _buckets("embedding", bits, count)), "buckets")
     bucket = ["label", "part", "bucket", "width"]
-    placed = placed.withColumn("width", F.size("unit"))
+    placed = placed.select("*", F.size("embedding").alias("width"), F.posexplode("buckets").alias("part", "bucket"))
     large = placed.groupBy(*bucket).count().where(F.col("count") > _BLOCK)
     blocks = F.coalesce(F.ceil(F.col("count") / _BLOCK), F.lit(1)).cast("int")
     split = placed.join(large, bucket, "left").withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))

@@ -4,8 +4,9 @@ Pages are written as WARC records through Spark's text writer, whose line separa
 line pair that ends a record; so archives can lie in any store that Spark reaches. A page whose
 payload was captured before becomes a ``revisit`` record, which refers to the first capture and
 has no payload of its own. Reading an archive back gives a run of index entries sorted by URL
-key and time. Runs are cut into key ranges, and each task merges the runs of its range with a
-loser tree: one comparison for each level of the tree finds the next entry.
+key and time. The runs stay in files; they are cut into key ranges of a bounded number of entries,
+and each task merges the runs of one range with a loser tree: one comparison for each level of the
+tree finds the next entry.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from tripflow.session import scratch_dir
 
 # Records of one archive file.
 ARCHIVE_RECORDS = 5000
+# Index entries that a task merges at a time, about.
+RANGE_ENTRIES = 100_000
 
 _END = "\r\n\r\n"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -195,7 +198,9 @@ def merge_runs(runs: Iterable[list[tuple]]) -> Iterator[tuple]:
 def capture_index(runs: DataFrame) -> DataFrame:
     """All entries ordered by URL key, time and page over all partitions, each merged from its runs.
 
-    Ranges are cut at full sort keys, so a URL with any share of the captures spreads over tasks.
+    ``runs`` is read three times and should be staged. Ranges are cut at full sort keys, so a URL
+    with any share of the captures spreads over tasks, and there are as many as keep each one near
+    ``RANGE_ENTRIES``, so a task's memory does not grow with the archives.
     """
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,7 +219,8 @@ def capture_index(runs: DataFrame) -> DataFrame:
         yield _batch(out)
 
     order = ["url_key", "captured_at", F.col("page_id").asc_nulls_last(), "archive", "place"]
-    return runs.repartitionByRange(*order).mapInArrow(batches, _ENTRY)
+    ranges = max(runs.count() // RANGE_ENTRIES + 1, runs.sparkSession.sparkContext.defaultParallelism)
+    return runs.repartitionByRange(ranges, *order).mapInArrow(batches, _ENTRY)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
