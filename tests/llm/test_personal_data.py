@@ -66,6 +66,8 @@ def test_names_of_all_languages_are_redacted(spark):
              "Le rapport de Mme Élodie Gauthier est ici.": "Le rapport de [NAME] est ici.", "Habla la Sra. Núñez hoy.": "Habla la [NAME] hoy.",
              "Mein Name ist Thorsten Jäger.": "Mein Name ist [NAME].", "Je m'appelle Océane Lefèvre, bonjour.": "Je m'appelle [NAME], bonjour.",
              "Me llamo Íñigo de la Peña García.": "Me llamo [NAME].", "Kind regards,\nSiobhán O'Brien": "Kind regards,\n[NAME]",
+             "Angela Merkel and Barack Obama met.": "[NAME] and [NAME] met.", "Please contact Ahmed Hassan today.": "Please contact [NAME] today.",
+             "Priya Sharma, Wei Zhang und Ayşe Yılmaz kamen.": "[NAME], [NAME] und [NAME] kamen.",
              "Dear Customer Service, the New York office is closed.": "Dear Customer Service, the New York office is closed.",
              "Das Buch heißt Der Prozess.": "Das Buch heißt Der Prozess.",
              "Der Deutsche Bundestag tagt in Berlin Mitte.": "Der Deutsche Bundestag tagt in Berlin Mitte."}

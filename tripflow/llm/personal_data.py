@@ -55,12 +55,21 @@ _NO_NAME = "Sir|Madam|Customer|Hiring|Support|Sales|Team|Editor|Valued|Damen|Kun
 _INTRODUCED = re.compile(rf"(?!(?:{_NO_NAME})(?!\w)){_WORD}(?:{_SURNAME}){{1,2}}(?!\w)")
 _INTRODUCES = re.compile(rf"(?<!\w)(?:{_INTRODUCTION})[,:]?\s+\Z", re.I)
 
-# Frequent given names of English, German, French and Spanish speakers.
+# Frequent given names of many countries, without those that are also common words or places.
 GIVEN_NAMES = """James Mary Robert Patricia John Jennifer Michael Linda David Elizabeth William Barbara
 Richard Susan Joseph Jessica Thomas Sarah Charles Karen Christopher Daniel Matthew Anthony Emily Laura
-Hans Peter Klaus Wolfgang Ursula Monika Petra Sabine Andreas Stefan Jean Pierre Michel Philippe Marie
-Nathalie Isabelle Sylvie Catherine Jose Antonio Manuel Francisco Carmen Josefa Isabel Dolores Pilar
-Jürgen Günter Jörg François José María Jesús Ángel""".split()
+Donald Nancy Steven Lisa Paul Sandra Andrew Ashley Kevin Kimberly Brian Donna Edward Michelle Ronald Amanda
+Timothy Melissa Jason Deborah Jeffrey Stephanie Ryan Rebecca Gary Sharon Nicholas Cynthia Eric Kathleen Barack
+Hans Peter Klaus Wolfgang Ursula Monika Petra Sabine Andreas Stefan Angela Olaf Helmut Heike Jens Katrin Uwe
+Jürgen Günter Jörg Thorsten Anna Martin Julia Markus Claudia
+Jean Pierre Michel Philippe Marie Nathalie Isabelle Sylvie Catherine François Emmanuel Nicolas Sophie Julien
+Jose Antonio Manuel Francisco Carmen Josefa Isabel Dolores Pilar José María Jesús Ángel Pedro Pablo Javier
+Miguel Carlos Luis Juan Ana Lucía Marta Sofía Diego Fernando João Paulo Luiz
+Giovanni Giuseppe Marco Francesca Giulia Alessandro Sven Lars Erik Ingrid Jan Pieter Katarzyna Piotr Agnieszka
+Vladimir Sergei Dmitri Olga Natalia Ivan Svetlana Elena Mehmet Mustafa Ayşe Fatma Emre
+Ahmed Mohammed Mohamed Muhammad Ali Hassan Omar Fatima Aisha Ibrahim Youssef Khalid
+Rahul Priya Amit Sanjay Anil Sunita Rajesh Wei Ming Xiaoming Hiroshi Takashi Yuki Kenji Minh Nguyen
+Kwame Chinedu Oluwaseun Amina""".split()
 _NAMED = re.compile(rf"(?:{'|'.join(GIVEN_NAMES)})(?:{_SURNAME}){{1,2}}(?<=\w\w\w)(?!\w)")
 _LISTED = {
     "email": re.compile(r"\.(?:com|org|net|edu|gov|de|fr|es|uk|io)$", re.I),
