@@ -197,6 +197,17 @@ def test_rewritten_partitions_keep_few_files(spark):
     assert files <= 4 + spark.range(1).rdd.ctx.defaultParallelism and spark.table(table).count() == 4000
 
 
+def test_clean_trips_lie_in_ranges_of_pickup_time(spark, data_dir):
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        trips = star.clean_trips_from(spark, os.path.join(data_dir, "sf0.001"))
+        ranges = trips.groupBy(F.spark_partition_id()).agg(F.min("pickup_datetime").alias("first"), F.max("pickup_datetime").alias("last")).orderBy("first").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert len(ranges) > 1 and all(a.last <= b.first for a, b in zip(ranges, ranges[1:]))
+
+
 def test_paged_api_ends_at_the_first_empty_page(spark, tmp_path):
     def serve(counts):
         for page, records in counts.items():

@@ -165,18 +165,18 @@ def clean_trips(unioned: DataFrame, payment_types: DataFrame) -> DataFrame:
     A NULL payment code becomes 0 before the lookup; a code without a lookup row is
     labelled 'Unknown'. The survivor per (vendor, pickup time, pickup zone, service) has
     the earliest dropoff (NULL last), then the smallest other values in column order.
+
+    Trips are shuffled once, before they get their id and label, into ranges of pickup time. So each task
+    sorts one range, and a table partitioned by pickup month can be written from the result as it lies.
     """
-    labels = payment_types.select(
-        F.col("payment_type_id").cast("int").alias("payment_type"),
-        F.col("payment_type_name").alias("payment_type_description"),
-    )
-    keyed = unioned.withColumn("payment_type", F.coalesce(F.col("payment_type"), F.lit(0)))
-    keyed = lookup_join(keyed, labels, "payment_type", "left").withColumn(
-        "payment_type_description", F.coalesce(F.col("payment_type_description"), F.lit("Unknown"))
-    )
-    keyed = keyed.withColumn("trip_id", surrogate_key(TRIP_KEY)).select(*CLEAN_COLUMNS)
-    order = total_order(keyed, [F.col("dropoff_datetime").asc_nulls_last()], exclude=TRIP_KEY + ["trip_id"])
-    return first_per_key(keyed, TRIP_KEY, order)
+    name = F.coalesce("payment_type_name", F.lit("Unknown"))
+    labels = payment_types.groupBy(F.col("payment_type_id").cast("int").alias("payment_type")).agg(F.min(name).alias("payment_type_description"))
+    keyed = unioned.select(*UNIONED_COLUMNS).withColumn("payment_type", F.coalesce(F.col("payment_type"), F.lit(0)))
+    order = total_order(keyed, [F.col("dropoff_datetime").asc_nulls_last()], exclude=TRIP_KEY)
+    ranges = keyed.repartitionByRange("pickup_datetime", *[c for c in TRIP_KEY if c != "pickup_datetime"])
+    clean = lookup_join(first_per_key(ranges, TRIP_KEY, order), labels, "payment_type", "left")
+    clean = clean.withColumn("payment_type_description", F.coalesce("payment_type_description", F.lit("Unknown")))
+    return clean.withColumn("trip_id", surrogate_key(TRIP_KEY)).select(*CLEAN_COLUMNS)
 
 
 def dim_zones(zones: DataFrame) -> DataFrame:
