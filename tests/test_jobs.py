@@ -197,6 +197,21 @@ def test_rewritten_partitions_keep_few_files(spark):
     assert files <= 4 + spark.range(1).rdd.ctx.defaultParallelism and spark.table(table).count() == 4000
 
 
+def test_only_partitions_with_replaced_rows_are_rewritten(spark):
+    table = f"{run_database(spark, 'touched')}.t"
+    schema = "k int, v string, p string"
+    replace_table(spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], schema), table, ["p"])
+
+    def files():
+        return {r.k: r.file for r in spark.table(table).select("k", F.input_file_name().alias("file")).collect()}
+
+    before = files()
+    incremental.upsert(spark.createDataFrame([(2, "B", "y"), (3, "c", "x"), (4, "d", "z")], schema), table, ["k"], ["p"])
+    after = files()
+    assert after[1] == before[1] and after[2] != before[2]
+    assert sorted(map(tuple, spark.table(table).select("k", "v", "p").collect())) == [(1, "a", "x"), (2, "B", "y"), (3, "c", "x"), (4, "d", "z")]
+
+
 def test_clean_trips_lie_in_ranges_of_pickup_time(spark, data_dir):
     before = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
