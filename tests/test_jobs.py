@@ -197,6 +197,19 @@ def test_rewritten_partitions_keep_few_files(spark):
     assert files <= 4 + spark.range(1).rdd.ctx.defaultParallelism and spark.table(table).count() == 4000
 
 
+@pytest.mark.parametrize("limit", [0, 12, 1000])
+def test_inserts_look_up_rows_of_the_same_scope(spark, monkeypatch, limit):
+    monkeypatch.setattr(incremental, "BROADCAST_ROW_LIMIT", limit)
+    table, schema = f"{run_database(spark, 'scoped')}.t", "k int, v int"
+    # Key 105 lies in the table under a value of v that the batch lacks, so it isn't looked up.
+    replace_table(spark.createDataFrame([(i, i // 10) for i in range(20)] + [(105, 9)], schema), table)
+    batch = spark.createDataFrame([(i, i // 10) for i in range(25)] + [(24, 2), (None, 0), (105, 2)], schema)
+    added = incremental.insert_new(batch, table, "k", F.col("v"))
+    want = [(20, 2), (21, 2), (22, 2), (23, 2), (24, 2), (24, 2), (105, 2), (None, 0)]
+    assert sorted(map(tuple, added.collect()), key=repr) == sorted(want, key=repr)
+    assert spark.table(table).count() == 21 + len(want)
+
+
 def test_only_partitions_with_replaced_rows_are_rewritten(spark):
     table = f"{run_database(spark, 'touched')}.t"
     schema = "k int, v string, p string"
