@@ -236,6 +236,16 @@ def test_clean_trips_lie_in_ranges_of_pickup_time(spark, data_dir):
     assert len(ranges) > 1 and all(a.last <= b.first for a, b in zip(ranges, ranges[1:]))
 
 
+def test_more_trips_are_cleaned_in_more_ranges(spark, data_dir, monkeypatch):
+    folder = os.path.join(data_dir, "sf0.001")
+    before = star.cleaned_trips(spark, folder)
+    monkeypatch.setattr(star, "RANGE_TRIPS", 200)
+    after = star.cleaned_trips(spark, folder)
+    largest = after.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert largest < 5 * 200 < after.count() / 3
+    assert before.exceptAll(after).count() == after.exceptAll(before).count() == 0
+
+
 def test_paged_api_ends_at_the_first_empty_page(spark, tmp_path):
     def serve(counts):
         for page, records in counts.items():

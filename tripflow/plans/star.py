@@ -16,7 +16,10 @@ from tripflow.functions.hashing import surrogate_key
 from tripflow.functions.labels import vendor_name
 from tripflow.functions.time import duration_minutes, month_start
 from tripflow.operators.relational import first_per_key, lookup_join, total_order, union_tagged
-from tripflow.session import read_table, use_utc
+from tripflow.session import read_table, shuffle_partitions, use_utc
+
+# Trips that one task sorts when they are cleaned, about.
+RANGE_TRIPS = 1_000_000
 
 AMOUNTS = [
     "fare_amount",
@@ -168,12 +171,16 @@ def clean_trips(unioned: DataFrame, payment_types: DataFrame) -> DataFrame:
 
     Trips are shuffled once, before they get their id and label, into ranges of pickup time. So each task
     sorts one range, and a table partitioned by pickup month can be written from the result as it lies.
+    Trips are counted first: the more there are, the more ranges, so that none outgrows a task's memory.
     """
     name = F.coalesce("payment_type_name", F.lit("Unknown"))
     labels = payment_types.groupBy(F.col("payment_type_id").cast("int").alias("payment_type")).agg(F.min(name).alias("payment_type_description"))
     keyed = unioned.select(*UNIONED_COLUMNS).withColumn("payment_type", F.coalesce(F.col("payment_type"), F.lit(0)))
     order = total_order(keyed, [F.col("dropoff_datetime").asc_nulls_last()], exclude=TRIP_KEY)
-    ranges = keyed.repartitionByRange("pickup_datetime", *[c for c in TRIP_KEY if c != "pickup_datetime"])
+    by_time = ["pickup_datetime", *[c for c in TRIP_KEY if c != "pickup_datetime"]]
+    needed = unioned.count() // RANGE_TRIPS + 1
+    # Without a number, Spark may still merge small ranges.
+    ranges = keyed.repartitionByRange(*([needed] if needed > shuffle_partitions(unioned.sparkSession) else []), *by_time)
     clean = lookup_join(first_per_key(ranges, TRIP_KEY, order), labels, "payment_type", "left")
     clean = clean.withColumn("payment_type_description", F.coalesce("payment_type_description", F.lit("Unknown")))
     return clean.withColumn("trip_id", surrogate_key(TRIP_KEY)).select(*CLEAN_COLUMNS)
