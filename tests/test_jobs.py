@@ -171,6 +171,15 @@ def test_screening_never_misses_a_loaded_trip(spark, data_dir):
     assert all(r.seen_count <= r.possibly_seen_count <= r.seen_count + max(5, r.row_count / 100) for r in got)
 
 
+def test_screening_returns_only_ids_to_look_up(spark):
+    month = dt.date(2020, 1, 1)
+    rows = [("a", month, str(i), 1) for i in range(3000)] + [("b", month, str(i), 2) for i in range(2900, 6000)]
+    ids = replace_table(spark.createDataFrame(rows, "load string, scope date, key string, trips int"), f"{run_database(spark, 'ids')}.t")
+    found = loads.screen_files(ids, f"{run_database(spark, 'filters')}.t").collect()
+    assert sorted(int(r.key) for r in found if r.seen) == list(range(2900, 3000))
+    assert len(found) < 150 and {(r.load, r.trips) for r in found} == {("b", 2)}
+
+
 def test_screened_inserts_add_what_plain_ones_add(spark):
     schema = "k string, v int, day date"
     day = [dt.date(2020, 1, d) for d in range(1, 6)]
