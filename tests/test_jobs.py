@@ -245,13 +245,16 @@ def test_clean_trips_lie_in_ranges_of_pickup_time(spark, data_dir):
     assert len(ranges) > 1 and all(a.last <= b.first for a, b in zip(ranges, ranges[1:]))
 
 
-def test_more_trips_are_cleaned_in_more_ranges(spark, data_dir, monkeypatch):
-    folder = os.path.join(data_dir, "sf0.001")
-    before = star.cleaned_trips(spark, folder)
+def test_more_trips_are_cleaned_in_more_ranges(spark, monkeypatch):
+    own = {"pickup_datetime": F.timestamp_seconds(F.col("id") % 4000).cast("timestamp_ntz"), "dropoff_datetime": F.timestamp_seconds("id").cast("timestamp_ntz")}
+    trips = spark.range(8000).select(*[own.get(c, F.col("id") % 1 + 1).alias(c) for c in star.UNIONED_COLUMNS])
+    payments = spark.createDataFrame([(1, "Card")], "payment_type_id int, payment_type_name string")
+    before = star.clean_trips(trips, payments)
     monkeypatch.setattr(star, "RANGE_TRIPS", 200)
-    after = star.cleaned_trips(spark, folder)
+    after = star.clean_trips(trips, payments)
+    assert after.count() == 4000
     largest = after.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
-    assert largest < 5 * 200 < after.count() / 3
+    assert largest < 2 * 200
     assert before.exceptAll(after).count() == after.exceptAll(before).count() == 0
 
 
