@@ -219,6 +219,29 @@ def test_inserts_look_up_rows_of_the_same_scope(spark, monkeypatch, limit):
     assert spark.table(table).count() == 21 + len(want)
 
 
+def test_inserts_do_not_shuffle_the_keys_of_a_full_table(spark, monkeypatch):
+    joins, keep, setting = [], incremental.set_aside, "spark.sql.autoBroadcastJoinThreshold"
+
+    def planned(df):
+        joins.append(df._jdf.queryExecution().executedPlan().toString())
+        return keep(df)
+
+    monkeypatch.setattr(incremental, "set_aside", planned)
+    monkeypatch.setattr(incremental, "BROADCAST_ROW_LIMIT", 100)
+    table = f"{run_database(spark, 'full')}.t"
+    replace_table(spark.range(5000).select("id", F.lit(1).alias("month")), table)
+    # Nearly all rows are of a new month; 50 are of the month that fills the table, and 20 of these are there.
+    late = spark.range(4980, 5030).select("id", F.lit(1).alias("month"))
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        added = incremental.insert_new(spark.range(10_000, 13_000).select("id", F.lit(2).alias("month")).union(late), table, "id", F.col("month"))
+    finally:
+        spark.conf.set(setting, before)
+    assert "BroadcastHashJoin" in joins[0] and "SortMergeJoin" not in joins[0]
+    assert added.count() == 3030 and spark.table(table).count() == 8030
+
+
 def test_only_partitions_with_replaced_rows_are_rewritten(spark):
     table = f"{run_database(spark, 'touched')}.t"
     schema = "k int, v string, p string"
