@@ -278,6 +278,9 @@ def test_more_trips_are_cleaned_in_more_ranges(spark, monkeypatch):
     assert after.count() == 4000
     largest = after.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert largest < 2 * 200
+    # Even where fewer ranges than shuffle partitions are needed, Spark doesn't merge them.
+    monkeypatch.setattr(star, "RANGE_TRIPS", 2000)
+    assert star.clean_trips(trips, payments).rdd.getNumPartitions() >= 5
     assert before.exceptAll(after).count() == after.exceptAll(before).count() == 0
 
 

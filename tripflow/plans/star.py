@@ -16,10 +16,10 @@ from tripflow.functions.hashing import surrogate_key
 from tripflow.functions.labels import vendor_name
 from tripflow.functions.time import duration_minutes, month_start
 from tripflow.operators.relational import first_per_key, lookup_join, total_order, union_tagged
-from tripflow.session import read_table, shuffle_partitions, use_utc
+from tripflow.session import read_table, use_utc
 
 # Trips that one task sorts when they are cleaned, about.
-RANGE_TRIPS = 1_000_000
+RANGE_TRIPS = 250_000
 
 AMOUNTS = [
     "fare_amount",
@@ -179,8 +179,9 @@ def clean_trips(unioned: DataFrame, payment_types: DataFrame) -> DataFrame:
     order = total_order(keyed, [F.col("dropoff_datetime").asc_nulls_last()], exclude=TRIP_KEY)
     by_time = ["pickup_datetime", *[c for c in TRIP_KEY if c != "pickup_datetime"]]
     needed = unioned.count() // RANGE_TRIPS + 1
-    # Without a number, Spark may still merge small ranges.
-    ranges = keyed.repartitionByRange(*([needed] if needed > shuffle_partitions(unioned.sparkSession) else []), *by_time)
+    # Without a number, Spark merges ranges: right for few trips, but more would lie in a few large ranges.
+    tasks = [max(needed, unioned.sparkSession.sparkContext.defaultParallelism)] if needed > 1 else []
+    ranges = keyed.repartitionByRange(*tasks, *by_time)
     clean = lookup_join(first_per_key(ranges, TRIP_KEY, order), labels, "payment_type", "left")
     clean = clean.withColumn("payment_type_description", F.coalesce("payment_type_description", F.lit("Unknown")))
     return clean.withColumn("trip_id", surrogate_key(TRIP_KEY)).select(*CLEAN_COLUMNS)
