@@ -12,7 +12,7 @@ from tripflow.ml import tips
 from tripflow.operators import incremental, quality
 from tripflow.operators.layout import clustered
 from tripflow.operators.relational import lookup_join
-from tripflow.operators.tables import replace_table, run_database
+from tripflow.operators.tables import replace_table, run_database, unsorted_partitions
 from tripflow.plans import analytics, documents, loads, maintenance, star, star_build
 from tripflow.sources import paged_api
 from tripflow.sources.files import external_csv_table, read_csv_typed, read_periods
@@ -242,6 +242,26 @@ def test_inserts_do_not_shuffle_the_keys_of_a_full_table(spark, monkeypatch):
     assert added.count() == 3030 and spark.table(table).count() == 8030
 
 
+def test_stored_batches_are_not_copied(spark, monkeypatch):
+    copied, keep = [], incremental.set_aside
+    monkeypatch.setattr(incremental, "set_aside", lambda df: copied.append(df.columns) or keep(df))
+    db = run_database(spark, "stored")
+    for name, first in (("t", 0), ("batch", 5)):
+        replace_table(spark.range(first, first + 10).select("id", F.lit(name).alias("v"), (F.col("id") % 2).alias("p")), f"{db}.{name}", ["p"])
+    incremental.upsert(spark.table(f"{db}.batch"), f"{db}.t", ["id"], ["p"], stored=True)
+    assert {r.id: r.v for r in spark.table(f"{db}.t").collect()} == {i: "t" if i < 5 else "batch" for i in range(15)}
+    assert not any("v" in columns for columns in copied)
+
+
+def test_grouped_rows_are_written_without_a_sort(spark):
+    table = f"{run_database(spark, 'grouped')}.t"
+    replace_table(spark.range(10).select("id", (F.col("id") % 2).alias("p")), table, ["p"], grouped=True)
+    insert = f"EXPLAIN INSERT INTO {table} SELECT id, id % 3 FROM range(9)"
+    with unsorted_partitions(spark):
+        assert "Sort" not in spark.sql(insert).first()[0]
+    assert "Sort" in spark.sql(insert).first()[0] and spark.table(table).count() == 10
+
+
 def test_only_partitions_with_replaced_rows_are_rewritten(spark):
     table = f"{run_database(spark, 'touched')}.t"
     schema = "k int, v string, p string"
