@@ -262,6 +262,13 @@ def test_grouped_rows_are_written_without_a_sort(spark):
     assert "Sort" in spark.sql(insert).first()[0] and spark.table(table).count() == 10
 
 
+def test_dimension_tests_build_the_fact_once(spark, few_months):
+    summary = star_build.dimension_tests(spark, few_months)
+    assert "Window" not in summary._jdf.queryExecution().executedPlan().toString()
+    assert {(r.table_name, r.check_name): r.failures for r in summary.collect()} == {
+        (t, c): 0 for t in ("dim_zones", "dim_vendors") for c in ("unique", "not_null")}
+
+
 def test_only_partitions_with_replaced_rows_are_rewritten(spark):
     table = f"{run_database(spark, 'touched')}.t"
     schema = "k int, v string, p string"
