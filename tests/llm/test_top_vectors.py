@@ -42,6 +42,6 @@ def test_block_search_matches_all_scores():
     for query in (0, 7, 1234):
         found, scores = block.best(query, components[query], 5)
         every = components @ components[query]
-        every[query] = np.iinfo(np.int64).min
+        every[query] = -np.iinfo(np.int64).max  # last; the smallest integer has no negative and would come first
         want = np.lexsort((np.arange(4000), -every))[:5]
         assert found.tolist() == want.tolist() and scores.tolist() == every[want].tolist()
