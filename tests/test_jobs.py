@@ -242,6 +242,20 @@ def test_inserts_do_not_shuffle_the_keys_of_a_full_table(spark, monkeypatch):
     assert added.count() == 3030 and spark.table(table).count() == 8030
 
 
+@pytest.mark.parametrize("limit", [100, 100_000])
+def test_inserts_read_the_table_once_for_its_keys(spark, monkeypatch, limit):
+    read, plan = [], lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    monkeypatch.setattr(incremental, "BROADCAST_ROW_LIMIT", limit)
+    for name in ("set_aside", "has_at_most", "small_side"):
+        monkeypatch.setattr(incremental, name, lambda df, *rows, keep=getattr(incremental, name): read.append(plan(df)) or keep(df, *rows))
+    table = f"{run_database(spark, 'once')}.t"
+    replace_table(spark.range(1000).select("id", F.lit(1).alias("month"), F.lit("stored").alias("place")), table)
+    batch = spark.range(980, 1500).select("id", F.when(F.col("id") < 1020, 1).otherwise(2).alias("month"), F.lit("new").alias("place"))
+    added = incremental.insert_new(batch, table, "id", F.col("month"))
+    assert sum(text.count("Relation spark_catalog") for text in read) == 1
+    assert sorted(r.id for r in added.collect()) == list(range(1000, 1500)) and spark.table(table).count() == 1500
+
+
 def test_stored_batches_are_not_copied(spark, monkeypatch):
     copied, keep = [], incremental.set_aside
     monkeypatch.setattr(incremental, "set_aside", lambda df: copied.append(df.columns) or keep(df))

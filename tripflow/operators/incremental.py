monthly_trip_load: each load reads the target table once

Symptom: Every monthly load scanned the growing target table two or three times to find ids that it already has.
Evidence: On 354,550 trips in 24 files, the target's keys were read by a count and again by a join in each load; 18,402,940 rows read in all.
Fix: One pass over the target takes the keys of new months and, by a broadcast lookup, those of the batch's few other rows; the insert then uses this small copy.
Effect: at 1 GB of input CPU 1793 -> 1400 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 43.70 -> 23.64 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7451 -> 6761 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 259.91 -> 141.14 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 1579 -> 1490 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 43.85 -> 23.72 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -9,7 +9,7 @@ get files added. Partitions left empty are dropped through the catalog. One writ
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import nullcontext
+from contextlib import ExitStack, nullcontext
 from functools import reduce
 from operator import and_, or_
 
@@ -77,19 +77,19 @@ def insert_new(batch: DataFrame, table: str, key: Sequence[str] | str, scope: Co
     """
     key = [key] if isinstance(key, str) else list(key)
     stored = batch.sparkSession.table(table)
-    if scope is None:
-        found = batch.select(*key).distinct().join(stored.select(*key), key, "left_semi")
-    else:
-        found = _found_by_scope(batch, stored, key, scope)
-    with set_aside(found) as seen:
-        return append_rows_read_back(_without(batch, seen, key), table).select(*batch.columns)
+    with ExitStack() as copies:
+        known = stored.select(*key) if scope is None else copies.enter_context(set_aside(_possible_keys(batch, stored, key, scope)))
+        if scope is None or not has_at_most(known, BROADCAST_ROW_LIMIT):
+            known = copies.enter_context(set_aside(batch.select(*key).distinct().join(known, key, "left_semi")))
+        return append_rows_read_back(_without(batch, known, key), table).select(*batch.columns)
 
 
-def _found_by_scope(batch: DataFrame, stored: DataFrame, key: list[str], scope: Column) -> DataFrame:
-    """Distinct keys of the batch that ``stored`` has.
+def _possible_keys(batch: DataFrame, stored: DataFrame, key: list[str], scope: Column) -> DataFrame:
+    """Keys of ``stored`` that the batch may have, found in one pass over the table.
 
     A batch has most of its rows in few scopes, where the table has few yet, and few rows in scopes that fill
-    the table. The smaller side is broadcast for each kind, so the table's keys are not shuffled again by every batch.
+    the table. All of the table's keys are taken from the first kind. From the second, only keys of the batch are,
+    which are broadcast, so the table's keys are not shuffled again by every batch.
     """
     # Small by construction, such as the pickup months of a monthly file.
     sizes = sorted(batch.groupBy(scope.alias("scope")).count().collect(), key=lambda r: r["count"])
@@ -103,15 +103,12 @@ def _found_by_scope(batch: DataFrame, stored: DataFrame, key: list[str], scope:
         listed = scope.isin([v for v in scopes if v is not None])
         return listed | scope.isNull() if None in scopes else F.coalesce(listed, F.lit(False))
 
-    def keys(scopes: list) -> tuple[DataFrame, DataFrame]:
+    def searched(scopes: list) -> Column:
         # A key without a scope may be in any, on either side.
-        searched = within([*(held if None in scopes else scopes), None])
-        return batch.where(within(scopes)).select(*key), stored.where(searched).select(*key)
+        return within([*(held if None in scopes else scopes), None]) if scopes else F.lit(False)
 
-    few, in_full_scopes = keys(rare)
-    many, in_new_scopes = keys(held[len(rare):])
-    return in_full_scopes.join(F.broadcast(few), key, "left_semi").unionByName(
-        many.join(small_side(in_new_scopes, BROADCAST_ROW_LIMIT), key, "left_semi")).distinct()
+    named = F.struct(*key).isin(F.broadcast(batch.where(within(rare)).select(*key)))
+    return stored.where(searched(held[len(rare):]) | (searched(rare) & named)).select(*key)
 
 
 def _without(batch: DataFrame, seen: DataFrame, key: list[str]) -> DataFrame:
