@@ -88,6 +88,21 @@ def test_hash_without_separator_collides_and_null_is_empty(spark):
     assert h[0] == hashlib.md5(b"123").hexdigest()
 
 
+@pytest.mark.parametrize("limit", [1, 100])
+def test_relationships_are_counted_in_the_scan_of_the_other_checks(spark, monkeypatch, limit):
+    monkeypatch.setattr(q, "BROADCAST_ROW_LIMIT", limit)
+    table = f"{run_database(spark, 'related')}.t"
+    replace_table(spark.createDataFrame([(1, 1), (2, 9), (2, None), (None, 9), (8, 2), (8, 2)], "a int, b int"), table)
+    rows, parent = spark.table(table), spark.createDataFrame([(1,), (2,), (2,), (None,)], "id int")
+    checks = [q.not_null(rows, "a", "t"), q.relationship(rows, "a", parent, "id", "t"), q.relationship(rows, "b", parent, "id", "t")]
+    summary = q.summarize(checks)
+    assert {(r.check_name, r.column_name): r.failures for r in summary.collect()} == {
+        ("not_null", "a"): 1, ("relationships", "a"): 2, ("relationships", "b"): 2}
+    assert [c.violations.count() for c in checks] == [1, 2, 2]
+    scans = summary._jdf.queryExecution().optimizedPlan().toString().count("Relation spark_catalog")
+    assert scans == (1 if limit == 100 else 3)
+
+
 def test_checks_pass_and_fail(spark):
     df = spark.createDataFrame([(1, "Green"), (1, "Blue"), (None, "Yellow")], "id int, s string")
     summary = {(r.check_name, r.column_name): (r.failures, r.status) for r in q.summarize([
